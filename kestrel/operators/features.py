@@ -10,6 +10,7 @@ fitting are exactly those reported.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -37,7 +38,16 @@ def frequency_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def indexer_from_table(index: DataFrame, columns: Sequence[str], suffix: str = "_idx") -> StringIndexerModel:
+@dataclass
+class CategoryIndex:
+    """A fitted value-to-index mapping for several columns."""
+
+    model: StringIndexerModel
+    labels: dict[str, list[str]]
+    suffix: str = "_idx"
+
+
+def indexer_from_table(index: DataFrame, columns: Sequence[str], suffix: str = "_idx") -> CategoryIndex:
     """A ``StringIndexerModel`` applying the ranks of ``index`` to ``columns``.
 
     The label lists (distinct values per column) are brought to the driver, as
@@ -47,18 +57,33 @@ def indexer_from_table(index: DataFrame, columns: Sequence[str], suffix: str = "
     labels = {c: [] for c in columns}
     for row in sorted(rows, key=lambda r: (r["column"], r["idx"])):
         labels[row["column"]].append(row["value"])
-    return StringIndexerModel.from_arrays_of_labels(
+    model = StringIndexerModel.from_arrays_of_labels(
         [labels[c] for c in columns],
         inputCols=list(columns),
         outputCols=[c + suffix for c in columns],
         handleInvalid="error",
     )
+    return CategoryIndex(model, labels, suffix)
 
 
-def apply_index(df: DataFrame, model: StringIndexerModel, columns: Sequence[str]) -> DataFrame:
-    """Adds ``<column>_idx`` doubles; numeric columns are indexed by their text."""
+def apply_index(df: DataFrame, indexer: CategoryIndex, columns: Sequence[str]) -> DataFrame:
+    """Adds ``<column>_idx`` doubles; numeric columns are indexed by their text.
+
+    Each output column carries nominal metadata listing exactly its own values, which
+    downstream estimators read for the number of classes or categories."""
     as_text = df.withColumns({c: F.col(c).cast("string") for c in columns if dict(df.dtypes)[c] != "string"})
-    return model.transform(as_text)
+    indexed = indexer.model.transform(as_text)
+    outputs = {c + indexer.suffix: c for c in columns}
+    return indexed.select(
+        *[
+            F.col(name).alias(
+                name, metadata={"ml_attr": {"type": "nominal", "name": name, "vals": indexer.labels[outputs[name]]}}
+            )
+            if name in outputs
+            else F.col(name)
+            for name in indexed.columns
+        ]
+    )
 
 
 def assemble(df: DataFrame, inputs: Sequence[str], out: str = "features") -> DataFrame:
@@ -66,17 +91,14 @@ def assemble(df: DataFrame, inputs: Sequence[str], out: str = "features") -> Dat
     return VectorAssembler(inputCols=list(inputs), outputCol=out, handleInvalid="error").transform(df)
 
 
-def one_hot(df: DataFrame, index_columns: Sequence[str], sizes: Sequence[int], suffix: str = "_vec") -> DataFrame:
+def one_hot(df: DataFrame, index_columns: Sequence[str], suffix: str = "_vec") -> DataFrame:
     """One-hot vectors of size k-1 per index column (the last index is all zeros).
 
-    ``sizes`` gives each column's number of distinct values k, taken from the index
-    table, so the encoder needs no extra pass over the data to learn them.
+    The index columns come from ``apply_index``, whose metadata records each
+    column's k values, so fitting the encoder reads no data and a part of the rows
+    lacking the highest index still encodes with the full width.
     """
     encoder = OneHotEncoder(
         inputCols=list(index_columns), outputCols=[c + suffix for c in index_columns], dropLast=True
     )
-    # A tiny frame carrying each column's largest index teaches the encoder the sizes.
-    spark = df.sparkSession
-    sample = spark.createDataFrame([tuple(float(k - 1) for k in sizes)], ", ".join(f"`{c}` double" for c in index_columns))
-    model = encoder.fit(sample)
-    return model.transform(df)
+    return encoder.fit(df).transform(df)
