@@ -32,7 +32,9 @@ from kestrel.operators.relational import (
     row_index,
     totals_by,
 )
+from kestrel.session import work_path
 from kestrel.sources import read_table
+from kestrel.sources.csv import read_movies_csv, write_csv_records
 
 Tables = str | Mapping[str, str]
 
@@ -206,9 +208,21 @@ def title_rating_positions(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return row_index(means, title_order(), out="idx").select("idx", "title", "avg_rating")
 
 
+def movies_csv_roundtrip(movies: DataFrame, folder: str) -> DataFrame:
+    """Write the catalogue as headerless CSV files into ``folder`` and read them back
+    with the declared schema: titles with commas or quotes come back whole."""
+    write_csv_records(movies.select("movie_id", "title", "genres"), folder)
+    return read_movies_csv(movies.sparkSession, folder)
+
+
 # --------------------------------------------------------------------------- jobs over tables
 
 
+def movies_csv_roundtrip_job(spark: SparkSession, tables: Tables) -> DataFrame:
+    return movies_csv_roundtrip(read_movies(spark, tables), work_path(spark, "movies-csv"))
+
+
+
 def ratings_ingest_job(spark: SparkSession, tables: Tables) -> DataFrame:
     return valid_ratings(read_ratings(spark, tables))
 
@@ -287,6 +301,8 @@ _GENRE_LISTS = r"""
 
 RATINGS_INGEST_SQL = _VALID_RATINGS
 
+MOVIES_CSV_ROUNDTRIP_SQL = "SELECT movie_id, title, nullif(genres, '') AS genres FROM movies"
+
 RATINGS_VALIDITY_COUNTS_SQL = rf"""
     SELECT count(*) AS n_rows,
            count(*) FILTER (WHERE ok) AS n_valid,
