@@ -4,13 +4,18 @@ Least squares, ridge, lasso and elastic net all run on Spark ML's
 ``LinearRegression`` with the ``normal`` solver: one distributed pass aggregates
 the 3 x 3 Gram matrix and the feature-label products, and the driver solves that
 small system (directly without an L1 term, by OWL-QN on the aggregated normal
-equations with one). With ``standardization`` on, the penalty of a setting
-(lambda, alpha) in original units is
+equations with one).
 
-    (lambda / sigma_y) * (alpha * sum_j s_j |w_j| + (1 - alpha) / 2 * sum_j s_j^2 w_j^2)
+The fits reported for a setting (lambda, alpha) minimise
 
-with s_j and sigma_y population standard deviations, added to
-(1 / 2n) * sum (y - b - w.x)^2; the intercept is not penalised.
+    (1 / 2n) * sum (y - b - w.x)^2
+        + (lambda / sigma_y) * (alpha * sum_j s_j |w_j| + (1 - alpha) / 2 * sum_j s_j^2 w_j^2)
+
+with s_j and sigma_y population standard deviations; the intercept is not
+penalised. Spark, which standardises the label as well as the features, scales
+the L1 term by lambda * alpha instead of lambda * alpha / sigma_y (its L2 term is
+the same). ``spark_penalty`` converts a setting to the Spark parameters that give
+the objective above. Cross-validated tuning uses Spark's own parametrisation.
 """
 
 from __future__ import annotations
@@ -67,6 +72,23 @@ def fit_linear(df: DataFrame, reg_param: float = 0.0, l1_ratio: float = 0.0) ->
     return linear_estimator(reg_param, l1_ratio).fit(df)
 
 
+def spark_penalty(reg_param: float, l1_ratio: float, label_std: float) -> tuple[float, float]:
+    """Spark (regParam, elasticNetParam) minimising the objective of the module doc.
+
+    Spark's L1 weight is regParam * elasticNetParam and its L2 weight (over sigma_y)
+    is regParam * (1 - elasticNetParam); matching lambda * alpha / sigma_y and
+    lambda * (1 - alpha) gives the pair below."""
+    l1 = reg_param * l1_ratio / label_std
+    l2 = reg_param * (1.0 - l1_ratio)
+    total = l1 + l2
+    return (total, l1 / total) if total > 0 else (0.0, 0.0)
+
+
+def label_std(df: DataFrame) -> float:
+    """Population standard deviation of sales over the rows."""
+    return float(df.agg(F.stddev_pop(LABEL)).first()[0])
+
+
 def coefficients(model: LinearRegressionModel) -> list[tuple[str, float]]:
     """(term, weight) pairs: the intercept, then one weight per channel."""
     return [("intercept", float(model.intercept))] + [
@@ -103,11 +125,12 @@ def ad_spend_elastic_net_fit(
 ) -> DataFrame:
     usable = usable_markets(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        sigma = label_std(usable)
         rows = [
             (lam, a, t, w)
             for lam in reg_params
             for a in l1_ratios
-            for t, w in coefficients(fit_linear(usable, lam, a))
+            for t, w in coefficients(fit_linear(usable, *spark_penalty(lam, a, sigma)))
         ]
     finally:
         usable.unpersist()
