@@ -37,11 +37,15 @@ def libsvm_points_ingest(lines: DataFrame, num_features: int = NUM_FEATURES) ->
 
 
 def with_vectors(points: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """Adds ``features``: the point as a vector of ``num_features`` slots, absent ones 0."""
-    lookup = F.map_from_arrays("indices", "values")
+    """Adds ``features``: the point as a vector of ``num_features`` slots, absent ones 0.
+
+    The index-to-value map is built once per row and bound to a lambda variable
+    (the one-element outer ``transform``), so the slot lookups do not rebuild it."""
+    lookup = F.array(F.map_from_arrays("indices", "values"))
+    slots = F.sequence(F.lit(0), F.lit(num_features - 1))
     dense = F.transform(
-        F.sequence(F.lit(0), F.lit(num_features - 1)), lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0))
-    )
+        lookup, lambda m: F.transform(slots, lambda i: F.coalesce(F.element_at(m, i), F.lit(0.0)))
+    )[0]
     return points.withColumn("features", array_to_vector(dense))
 
 
