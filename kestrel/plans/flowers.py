@@ -81,10 +81,15 @@ class FlowerEncoding:
 def encode_flowers(raw: DataFrame) -> FlowerEncoding:
     usable = usable_flowers(raw)
     index = frequency_index(usable, ["species"])
-    indexed = apply_index(usable, indexer_from_table(index, ["species"]), ["species"])
+    indexer = indexer_from_table(index, ["species"])
+    indexed = apply_index(usable, indexer, ["species"])
     rows = assemble(indexed, MEASURES).withColumnRenamed("species_idx", "label")
-    names = [r[0] for r in index.orderBy("idx").select("value").collect()]
-    return FlowerEncoding(rows.select("sample_id", "species", "label", "features"), names)
+    return FlowerEncoding(rows.select("sample_id", "species", "label", "features"), indexer.labels["species"])
+
+
+def _all_labels(enc: FlowerEncoding) -> list[float]:
+    """Every class index: all species occur in the rows the index was built on."""
+    return [float(i) for i in range(len(enc.names))]
 
 
 def _model_table(spark: SparkSession, fit: NaiveBayesFit, names: list[str]) -> DataFrame:
@@ -98,13 +103,13 @@ def _model_table(spark: SparkSession, fit: NaiveBayesFit, names: list[str]) -> D
 
 def flower_naive_bayes_model(raw: DataFrame) -> DataFrame:
     enc = encode_flowers(raw)
-    return _model_table(raw.sparkSession, fit_naive_bayes(enc.rows), enc.names)
+    return _model_table(raw.sparkSession, fit_naive_bayes(enc.rows, labels=_all_labels(enc)), enc.names)
 
 
 def flower_naive_bayes_scores(raw: DataFrame) -> DataFrame:
     """Per usable row: species, predicted species and the predicted class's probability."""
     enc = encode_flowers(raw)
-    scored = fit_naive_bayes(enc.rows).score(enc.rows)
+    scored = fit_naive_bayes(enc.rows, labels=_all_labels(enc)).score(enc.rows)
     name_of = F.element_at(F.array(*[F.lit(n) for n in enc.names]), F.col("prediction").cast("int") + 1)
     return scored.select("sample_id", "species", name_of.alias("predicted"), F.col("probability_max").alias("probability"))
 
