@@ -33,6 +33,11 @@ def parse_decimal(text: Column | str) -> Column:
     return F.when(is_plain_decimal(text), _trimmed(text).try_cast("double"))
 
 
+def decimal_value(text: Column | str) -> Column:
+    """The number in text already known to be a plain decimal, as a double."""
+    return _trimmed(_col(text)).try_cast("double")
+
+
 def is_plain_integer(text: Column | str) -> Column:
     """True when ``text`` is an optional sign and digits that fit a 32-bit int."""
     text = _col(text)

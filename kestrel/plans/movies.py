@@ -23,7 +23,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions import genre_items, is_plain_decimal, parse_decimal
+from kestrel.functions import genre_items, is_plain_decimal
+from kestrel.functions.numbers import decimal_value
 from kestrel.operators.relational import (
     count_by,
     explode_items,
@@ -54,9 +55,11 @@ def read_ratings(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
-    """Valid rating rows with the rating as a double; repeats and late rows kept."""
+    """Valid rating rows with the rating as a double; repeats and late rows kept.
+
+    The filter has already checked the text, so the projection only converts it."""
     return ratings.where(is_plain_decimal("rating")).select(
-        "user_id", "movie_id", parse_decimal("rating").alias("rating"), "rated_at"
+        "user_id", "movie_id", decimal_value("rating").alias("rating"), "rated_at"
     )
 
 
@@ -67,17 +70,27 @@ def invalid_ratings(ratings: DataFrame) -> DataFrame:
 
 def ratings_validity_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row: all rating rows, valid ones, invalid ones and valid ones whose movie id
-    is in the catalogue. A single pass: the distinct catalogue ids are left-joined
-    as a flag, so each rating row counts once however often its movie row repeats."""
+    is in the catalogue.
+
+    Rating rows are first reduced to (rows, valid rows) per movie id, so a popular
+    movie contributes one partial row per task; the catalogue's distinct ids are then
+    left-joined as a flag, so each rating row counts once however often its movie
+    row repeats."""
+    per_movie = ratings.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(is_plain_decimal("rating")).alias("_valid")
+    )
     ids = movies.select("movie_id").distinct().withColumn("_in_catalogue", F.lit(True))
-    flagged = ratings.select("movie_id", is_plain_decimal("rating").alias("_valid")).join(
-        ids, "movie_id", "left"
+    flagged = per_movie.join(ids, "movie_id", "left")
+    totals = flagged.agg(
+        F.sum("_rows").alias("n_rows"),
+        F.sum("_valid").alias("n_valid"),
+        F.sum(F.when(F.col("_in_catalogue"), F.col("_valid")).otherwise(0)).alias("n_matched"),
     )
-    return flagged.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if("_valid").alias("n_valid"),
-        F.count_if(~F.col("_valid")).alias("n_invalid"),
-        F.count_if(F.col("_valid") & F.col("_in_catalogue").isNotNull()).alias("n_matched"),
+    return totals.select(
+        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce("n_valid", F.lit(0)).cast("long").alias("n_valid"),
+        F.coalesce(F.col("n_rows") - F.col("n_valid"), F.lit(0)).cast("long").alias("n_invalid"),
+        F.coalesce("n_matched", F.lit(0)).cast("long").alias("n_matched"),
     )
 
 
@@ -136,16 +149,16 @@ def genre_avg_rating(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def genre_avg_rating_exploded(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The genre means computed by exploding the catalogue first.
 
-    Catalogue rows become (movie_id, genre) pairs, which are joined with the valid
-    ratings; the mean per genre is then aggregated with partial (map-side) averages.
-    Suited to catalogues with many genres per movie, where the pair table is the
-    small side: it is broadcast when adaptive execution measures it under the
-    broadcast threshold, and otherwise the sort-merge join relies on adaptive
-    skew-join splitting for popular movies.
+    Catalogue rows become (movie_id, genre) pairs before any join, and each pair is
+    matched with its movie's rating state: the choice for catalogues with many genres
+    per movie, where the pairs rather than the catalogue rows are the join input.
+    Ratings are still reduced per movie before the join, so popular movies cost one
+    partial row per task.
     """
-    pairs = explode_items(movies.select("movie_id", genre_items("genres").alias("_items")), F.col("_items"), "genre")
-    matched = pairs.select("movie_id", "genre").join(valid_ratings(ratings).select("movie_id", "rating"), "movie_id")
-    return matched.groupBy("genre").agg(F.avg("rating").alias("avg_rating"))
+    items = movies.select("movie_id", genre_items("genres").alias("_items"))
+    pairs = explode_items(items, F.col("_items"), "genre").select("movie_id", "genre")
+    matched = pairs.join(movie_rating_state(ratings), "movie_id")
+    return matched.groupBy("genre").agg((F.sum("rating_sum") / F.sum("n")).alias("avg_rating"))
 
 
 def genre_avg_rating_premerged(movies: DataFrame, ratings: DataFrame) -> DataFrame:
