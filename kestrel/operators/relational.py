@@ -81,3 +81,38 @@ def row_index(df: DataFrame, order_by: Sequence[Column], out: str = "idx") -> Da
         .withColumn(out, F.col("_kestrel_offset") + inside)
         .drop("_kestrel_part", "_kestrel_mono", "_kestrel_offset")
     )
+
+
+def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column, n, mean, stddev, min, max)`` per numeric column, as numbers.
+
+    One aggregation pass computes every statistic; the single result row is then
+    unpivoted into one row per column. ``stddev`` is the sample deviation (divisor
+    n - 1) and null below two values; nulls are ignored."""
+    stats = df.agg(
+        *[
+            expr.alias(f"{c}__{name}")
+            for c in columns
+            for name, expr in [
+                ("n", F.count(c)),
+                ("mean", F.avg(c)),
+                ("stddev", F.stddev_samp(c)),
+                ("min", F.min(c)),
+                ("max", F.max(c)),
+            ]
+        ]
+    )
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column"),
+                F.col(f"{c}__n").cast("long").alias("n"),
+                F.col(f"{c}__mean").cast("double").alias("mean"),
+                F.when(F.col(f"{c}__n") >= 2, F.col(f"{c}__stddev")).cast("double").alias("stddev"),
+                F.col(f"{c}__min").cast("double").alias("min"),
+                F.col(f"{c}__max").cast("double").alias("max"),
+            )
+            for c in columns
+        ]
+    )
+    return stats.select(F.explode(rows).alias("_r")).select("_r.*")

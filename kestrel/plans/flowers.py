@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.evaluation import accuracy, confusion_matrix
 from kestrel.operators.features import apply_index, assemble, frequency_index, indexer_from_table
+from kestrel.operators.relational import describe_columns
 from kestrel.operators.naive_bayes import NaiveBayesFit, fit_naive_bayes
 from kestrel.operators.split import with_test_flag
 from kestrel.session import work_path
@@ -39,37 +40,9 @@ def flower_species_index(raw: DataFrame) -> DataFrame:
 
 
 def flower_describe(raw: DataFrame) -> DataFrame:
-    """Count, mean, sample standard deviation, min and max of each measure, as numbers.
-
-    One aggregation pass computes all twenty statistics; the single result row is
-    then unpivoted into one row per measure."""
-    stats = raw.agg(
-        *[
-            expr.alias(f"{c}__{name}")
-            for c in MEASURES
-            for name, expr in [
-                ("n", F.count(c)),
-                ("mean", F.avg(c)),
-                ("stddev", F.stddev_samp(c)),
-                ("min", F.min(c)),
-                ("max", F.max(c)),
-            ]
-        ]
-    )
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(f"{c}__n").cast("long").alias("n"),
-                F.col(f"{c}__mean").alias("mean"),
-                F.when(F.col(f"{c}__n") >= 2, F.col(f"{c}__stddev")).alias("stddev"),
-                F.col(f"{c}__min").alias("min"),
-                F.col(f"{c}__max").alias("max"),
-            )
-            for c in MEASURES
-        ]
-    )
-    return stats.select(F.explode(rows).alias("_r")).select("_r.*")
+    """Count, mean, sample standard deviation, min and max of each measure, as numbers,
+    over all rows (nulls ignored)."""
+    return describe_columns(raw, MEASURES)
 
 
 @dataclass

@@ -7,7 +7,7 @@ being skipped: silently dropping training points would change every model.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -75,3 +75,20 @@ def parse_libsvm(lines: DataFrame, num_features: int) -> DataFrame:
         _checked(F.col("_valid"), F.transform("_idx", lambda i: i - 1), message).alias("indices"),
         _checked(F.col("_valid"), F.transform("_pairs", lambda kv: kv[1].cast("double")), message).alias("values"),
     )
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``(line_id, line)``, one row per line.
+
+    ``line_id`` is unique but not consecutive (partition id and position), so no
+    shuffle or single-task numbering is needed; use ``row_index`` when gap-free
+    numbers are wanted."""
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
+    )
+
+
+def read_libsvm_file(spark: SparkSession, path: str, num_features: int) -> DataFrame:
+    """LibSVM text files through Spark's ``libsvm`` source: ``(label, features)`` with
+    sparse vectors of ``num_features`` slots (file indices start at 1)."""
+    return spark.read.format("libsvm").option("numFeatures", str(num_features)).load(path)
