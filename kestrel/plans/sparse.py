@@ -1,10 +1,9 @@
 """Sparse-point jobs: LibSVM ingest, a seeded 60/40 split and naive Bayes on 692
 non-negative features, with predictions reported as label values.
 
-Points are parsed from raw LibSVM lines (see ``kestrel.sources.lines.parse_libsvm``).
-Spark ML's naive Bayes consumes vectors; the points are expanded into dense
-692-slot vectors inside one projection, which the estimator sums per class in a
-single pass.
+Points are parsed from raw LibSVM lines (see ``kestrel.sources.lines.parse_libsvm``)
+and stay sparse: the model is fitted from per-(label, feature) sums and applied to
+each point's non-zero entries (``kestrel.operators.naive_bayes.SparseNaiveBayes``).
 """
 
 from __future__ import annotations
@@ -12,12 +11,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.evaluation import accuracy
-from kestrel.operators.naive_bayes import NaiveBayesFit, fit_naive_bayes
+from kestrel.operators.naive_bayes import SparseNaiveBayes, fit_sparse_naive_bayes
 from kestrel.operators.split import with_test_flag
 from kestrel.session import work_path
 from kestrel.sources import read_table
@@ -36,42 +34,19 @@ def libsvm_points_ingest(lines: DataFrame, num_features: int = NUM_FEATURES) ->
     return parse_libsvm(lines, num_features)
 
 
-def with_vectors(points: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """Adds ``features``: the point as a vector of ``num_features`` slots, absent ones 0.
-
-    The index-to-value map is built once per row and bound to a lambda variable
-    (the one-element outer ``transform``), so the slot lookups do not rebuild it."""
-    lookup = F.array(F.map_from_arrays("indices", "values"))
-    slots = F.sequence(F.lit(0), F.lit(num_features - 1))
-    dense = F.transform(
-        lookup, lambda m: F.transform(slots, lambda i: F.coalesce(F.element_at(m, i), F.lit(0.0)))
-    )[0]
-    return points.withColumn("features", array_to_vector(dense))
-
-
 def sparse_points_split(points: DataFrame, seed: int = 1234, test_weight: float = 0.4) -> DataFrame:
     """``(point_id, in_test)``: each point goes to test with probability ``test_weight``,
     decided by a hash of (seed, point_id), so the split ignores partitioning."""
     return with_test_flag(points.select("point_id"), "point_id", test_weight, seed)
 
 
-def _model_table(spark: SparkSession, fit: NaiveBayesFit) -> DataFrame:
-    rows = []
-    for label, prior, weights in zip(fit.labels, fit.priors(), fit.weights()):
-        rows.append((label, -1, prior))
-        rows.extend((label, j, w) for j, w in enumerate(weights))
-    return spark.createDataFrame(rows, "label double, feature int, value double")
-
-
 def sparse_naive_bayes_model(points: DataFrame) -> DataFrame:
     """``(label, feature, value)``: feature -1 is the class prior, 0..691 the weights."""
-    fit = fit_naive_bayes(with_vectors(points))
-    return _model_table(points.sparkSession, fit)
+    return fit_sparse_naive_bayes(points, NUM_FEATURES).table(points.sparkSession)
 
 
 def sparse_naive_bayes_scores(points: DataFrame) -> DataFrame:
-    vectors = with_vectors(points)
-    scored = fit_naive_bayes(vectors).score(vectors)
+    scored = fit_sparse_naive_bayes(points, NUM_FEATURES).score(points)
     return scored.select("point_id", "label", "prediction", F.col("probability_max").alias("probability"))
 
 
@@ -86,14 +61,15 @@ class SparseReport:
 def sparse_naive_bayes_report(points: DataFrame, model_path: str, seed: int = 1234, test_weight: float = 0.4) -> SparseReport:
     """Split, fit on the training part, score every point, save the model, reload it
     and check that the reloaded model predicts exactly as the fitted one."""
-    vectors = with_test_flag(with_vectors(points), "point_id", test_weight, seed)
-    fit = fit_naive_bayes(vectors.where(~F.col("in_test")))
-    fit.save(model_path, overwrite=True)
-    rows = fit.score(vectors).select("point_id", "in_test", "label", "prediction")
-    reloaded = NaiveBayesFit.load(model_path, fit.labels).score(vectors).select(
+    spark = points.sparkSession
+    flagged = with_test_flag(points, "point_id", test_weight, seed)
+    model = fit_sparse_naive_bayes(flagged.where(~F.col("in_test")), NUM_FEATURES)
+    model.save(spark, model_path, overwrite=True)
+    rows = model.score(flagged).select("point_id", "in_test", "label", "prediction")
+    reloaded = SparseNaiveBayes.load(spark, model_path, NUM_FEATURES).score(flagged).select(
         "point_id", F.col("prediction").alias("_again")
     )
-    disagreements = rows.join(reloaded, "point_id").where(F.col("prediction") != F.col("_again")).count()
+    disagreements = rows.join(reloaded, "point_id").where(~F.col("prediction").eqNullSafe(F.col("_again"))).count()
     acc = accuracy(rows.where("in_test")).first()["accuracy"]
     return SparseReport(rows, acc, model_path, disagreements == 0)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def _checked(ok: Column, value: Column, message: Column) -> Column:
@@ -23,13 +23,13 @@ def parse_dense_points(lines: DataFrame, dims: int = 3, names: tuple[str, ...] =
     """``(point_id, line)`` to one row per line with ``dims`` double coordinates.
 
     Trailing white space is trimmed; the numbers must be separated by single spaces.
+    The whole line is checked by one regular expression, so no per-item lambda runs.
     """
     if len(names) != dims:
         raise ValueError("one name per dimension")
-    parts = F.split(F.regexp_replace("line", r"\s+\z", ""), " ", -1)
-    numeric = F.forall(parts, lambda p: p.rlike(f"^{_NUMBER}$"))
-    ok = (F.size(parts) == dims) & numeric
-    staged = lines.select("point_id", parts.alias("_parts"), ok.alias("_ok"))
+    text = F.regexp_replace("line", r"\s+\z", "")
+    shape = "^" + " ".join([_NUMBER] * dims) + "$"
+    staged = lines.select("point_id", F.split(text, " ", -1).alias("_parts"), text.rlike(shape).alias("_ok"))
     message = F.concat(F.lit("malformed point line "), F.col("point_id").cast("string"))
     coords = [
         _checked(F.col("_ok"), F.col("_parts")[i].cast("double"), message).alias(name)
@@ -42,38 +42,31 @@ def parse_libsvm(lines: DataFrame, num_features: int) -> DataFrame:
     """``(point_id, line)`` to ``(point_id, label, indices, values)`` sparse points.
 
     Blank lines are skipped. File indices start at 1 and must ascend strictly up to
-    ``num_features``; ``indices`` are returned 0-based.
+    ``num_features``; ``indices`` are returned 0-based. The line's shape is checked
+    by one regular expression and the pairs are pulled out with
+    ``regexp_extract_all``, so parsing runs no per-pair lambda.
     """
     text = F.regexp_replace("line", r"^\s+|\s+$", "")
     kept = lines.select("point_id", text.alias("_text")).where(F.col("_text") != "")
-    parts = F.split("_text", " ", -1)
-    pairs = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+    shape = f"^{_NUMBER}(?: [0-9]+:{_NUMBER})*$"
+    idx = F.regexp_extract_all("_text", F.lit(r" ([0-9]+):"), 1).cast("array<int>")
+    vals = F.regexp_extract_all("_text", F.lit(f":({_NUMBER})"), 1).cast("array<double>")
     staged = kept.select(
         "point_id",
-        F.element_at(parts, 1).alias("_label"),
-        F.transform(pairs, lambda p: F.split(p, ":", -1)).alias("_pairs"),
+        F.substring_index("_text", " ", 1).alias("_label"),
+        F.col("_text").rlike(shape).alias("_shape"),
+        idx.alias("_idx"),
+        vals.alias("_vals"),
     )
-    idx = F.transform("_pairs", lambda kv: kv[0].try_cast("int"))
-    well_formed = (
-        F.col("_label").rlike(f"^{_NUMBER}$")
-        & F.forall("_pairs", lambda kv: (F.size(kv) == 2) & kv[0].rlike("^[0-9]+$") & kv[1].rlike(f"^{_NUMBER}$"))
-    )
-    parsed = staged.select(
-        "point_id", "_label", "_pairs", well_formed.alias("_ok"), idx.alias("_idx")
-    )
-    in_range = F.forall("_idx", lambda i: i.isNotNull() & (i >= 1) & (i <= num_features))
-    ascending = F.forall(
-        F.sequence(F.lit(1), F.greatest(F.size("_idx") - 1, F.lit(1))),
-        lambda k: (F.size("_idx") < 2) | (F.element_at("_idx", k) < F.element_at("_idx", k + 1)),
-    )
-    ok = F.col("_ok") & in_range & ascending
-    valid = parsed.select("point_id", "_label", "_pairs", "_idx", ok.alias("_valid"))
+    ascending = (F.col("_idx") == F.array_sort("_idx")) & (F.size(F.array_distinct("_idx")) == F.size("_idx"))
+    in_range = (F.size("_idx") == 0) | ((F.array_min("_idx") >= 1) & (F.array_max("_idx") <= num_features))
+    valid = staged.select("point_id", "_label", "_idx", "_vals", (F.col("_shape") & ascending & in_range).alias("_valid"))
     message = F.concat(F.lit("malformed LibSVM line "), F.col("point_id").cast("string"))
     return valid.select(
         "point_id",
         _checked(F.col("_valid"), F.col("_label").cast("double"), message).alias("label"),
         _checked(F.col("_valid"), F.transform("_idx", lambda i: i - 1), message).alias("indices"),
-        _checked(F.col("_valid"), F.transform("_pairs", lambda kv: kv[1].cast("double")), message).alias("values"),
+        _checked(F.col("_valid"), F.col("_vals"), message).alias("values"),
     )
 
 

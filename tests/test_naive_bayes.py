@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from kestrel.operators.naive_bayes import NaiveBayesFit, fit_naive_bayes
+from kestrel.operators.naive_bayes import SparseNaiveBayes, fit_naive_bayes, fit_sparse_naive_bayes
 from kestrel.operators.split import with_test_flag
 from kestrel.plans import bank as B
 from kestrel.plans import flowers as W
@@ -96,8 +96,32 @@ def test_sparse_report_reloads_the_same_model(spark, medium, tmp_path):
     assert report.reload_agrees
     labels = {r[0] for r in report.rows.select("prediction").distinct().collect()}
     assert labels <= {0.0, 1.0}
-    reloaded = NaiveBayesFit.load(str(tmp_path / "nb"), [0.0, 1.0])
-    assert reloaded.model.numFeatures == S.NUM_FEATURES
+    reloaded = SparseNaiveBayes.load(spark, str(tmp_path / "nb"), S.NUM_FEATURES)
+    assert len(reloaded.weights[0]) == S.NUM_FEATURES
+
+
+def test_sparse_model_equals_the_dense_estimator(spark):
+    # made-up sparse points; labels 0 and 2 must come back as label values
+    rows = [(1, 0.0, [0, 2], [9.0, 1.0]), (2, 2.0, [1], [9.0]), (3, 2.0, [], []), (4, 0.0, [0, 1], [3.0, 3.0])]
+    points = spark.createDataFrame(rows, "point_id long, label double, indices array<int>, values array<double>")
+    sparse_fit = fit_sparse_naive_bayes(points, 3)
+    dense = points.select(
+        "label", F.expr("transform(sequence(0, 2), i -> coalesce(element_at(map_from_arrays(indices, values), i), 0d))").alias("a")
+    )
+    from pyspark.ml.functions import array_to_vector
+
+    dense_fit = fit_naive_bayes(dense.select("label", array_to_vector("a").alias("features")))
+    assert sparse_fit.priors == pytest.approx(dense_fit.priors())
+    for got_row, want_row in zip(sparse_fit.weights, dense_fit.weights()):
+        assert got_row == pytest.approx(want_row)
+    got = {r["point_id"]: r["prediction"] for r in sparse_fit.score(points).collect()}
+    assert got == {1: 0.0, 2: 2.0, 3: 2.0, 4: 0.0}
+
+
+def test_negative_values_are_rejected(spark):
+    points = spark.createDataFrame([(0.0, [0], [-1.0])], "label double, indices array<int>, values array<double>")
+    with pytest.raises(ValueError):
+        fit_sparse_naive_bayes(points, 2)
 
 
 def test_hash_split_is_disjoint_and_complete(spark):
