@@ -115,7 +115,8 @@ def test_sparse_model_equals_the_dense_estimator(spark):
     for got_row, want_row in zip(sparse_fit.weights, dense_fit.weights()):
         assert got_row == pytest.approx(want_row)
     got = {r["point_id"]: r["prediction"] for r in sparse_fit.score(points).collect()}
-    assert got == {1: 0.0, 2: 2.0, 3: 2.0, 4: 0.0}
+    # point 3 has no entries: equal priors tie, and the lower label wins
+    assert got == {1: 0.0, 2: 2.0, 3: 0.0, 4: 0.0}
 
 
 def test_negative_values_are_rejected(spark):
