@@ -18,10 +18,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def is_plain_decimal(text: Column | str) -> Column:
     """True when ``text`` is a plain finite decimal number; false for null."""
     return F.coalesce(_col(text).rlike(_DECIMAL), F.lit(False))
@@ -30,21 +26,22 @@ def is_plain_decimal(text: Column | str) -> Column:
 def parse_decimal(text: Column | str) -> Column:
     """The number in ``text`` as a double, or null when it is not a plain decimal."""
     text = _col(text)
-    return F.when(is_plain_decimal(text), _trimmed(text).try_cast("double"))
+    return F.when(is_plain_decimal(text), decimal_value(text))
 
 
 def decimal_value(text: Column | str) -> Column:
-    """The number in text already known to be a plain decimal, as a double."""
-    return _trimmed(_col(text)).try_cast("double")
+    """The number in text already known to be a plain decimal, as a double (the
+    cast itself ignores surrounding white space)."""
+    return _col(text).try_cast("double")
 
 
-def is_plain_integer(text: Column | str) -> Column:
-    """True when ``text`` is an optional sign and digits that fit a 32-bit int."""
+def parse_int(text: Column | str) -> Column:
+    """``text`` as an int when it is an optional sign and digits (white space around
+    ignored) within int range, else null; the cast yields null on overflow."""
     text = _col(text)
-    return F.coalesce(text.rlike(_INTEGER) & _trimmed(text).try_cast("int").isNotNull(), F.lit(False))
+    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
-def parse_int(text: Column | str) -> Column:
-    """``text`` as an int when it is a plain integer in range, else null."""
-    text = _col(text)
-    return F.when(is_plain_integer(text), _trimmed(text).try_cast("int"))
+def is_plain_integer(text: Column | str) -> Column:
+    """True when ``text`` is an optional sign and digits that fit a 32-bit int."""
+    return parse_int(text).isNotNull()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +66,40 @@ def indexer_from_table(index: DataFrame, columns: Sequence[str], suffix: str = "
     return CategoryIndex(model, labels, suffix)
 
 
+@dataclass
+class FittedIndex:
+    """A value-to-index mapping fitted by ``StringIndexer`` on the executors."""
+
+    model: StringIndexerModel
+    columns: list[str]
+
+    def labels_of(self, column: str) -> list[str]:
+        """Values of one column by index; only that column's list crosses to Python."""
+        arrays = self.model._java_obj.labelsArray()
+        return list(arrays[self.columns.index(column)])
+
+
+def fit_index(df: DataFrame, columns: Sequence[str], suffix: str = "_idx") -> FittedIndex:
+    """Frequency ranks of every value of ``columns`` (ties by value text), fitted in
+    one aggregation by ``StringIndexer``; numeric columns are ranked by their text.
+    The label lists stay in the JVM, and the output columns carry exact nominal
+    metadata."""
+    as_text = df.select([F.col(c).cast("string").alias(c) for c in columns])
+    indexer = StringIndexer(
+        inputCols=list(columns),
+        outputCols=[c + suffix for c in columns],
+        stringOrderType="frequencyDesc",
+        handleInvalid="error",
+    )
+    return FittedIndex(indexer.fit(as_text), list(columns))
+
+
+def transform_index(df: DataFrame, index: FittedIndex) -> DataFrame:
+    """Adds the ``<column>_idx`` columns of a fitted index."""
+    as_text = df.withColumns({c: F.col(c).cast("string") for c in index.columns if dict(df.dtypes)[c] != "string"})
+    return index.model.transform(as_text)
+
+
 def apply_index(df: DataFrame, indexer: CategoryIndex, columns: Sequence[str]) -> DataFrame:
     """Adds ``<column>_idx`` doubles; numeric columns are indexed by their text.
 
