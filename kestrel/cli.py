@@ -4,6 +4,7 @@
     python -m kestrel.cli genre_avg_rating --table movies=/data/movies.parquet \\
         --table ratings=/data/ratings.parquet --output /out/genre_means
     python -m kestrel.cli ratings_ingest --tables /data/tables --output /out/ratings
+    python -m kestrel.cli tag_token_counts --text /data/tag_exports/ --output /out/token_counts
     python -m kestrel.cli bank_naive_bayes_report --tables /data --output /out/bank --model /models/bank
 
 Inputs are Parquet tables named after their role (``movies``, ``ratings``,
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.session import DEFAULT_CONF, ensure_checkpoint_dir
 from kestrel.plans import advertising, bank, clusters, flowers, movies, sparse, survey, tags
 from kestrel.sources import read_table, write_table
+from kestrel.sources.lines import read_text_lines
 
 TableJob = Callable[[SparkSession, object], DataFrame]
 
@@ -83,9 +85,29 @@ def _ratings_ingest(spark, tables, args) -> dict:
     write_table(movies.invalid_ratings(raw), f"{args.output}/quarantine", args.format)
     valid = spark.read.format(args.format).load(f"{args.output}/valid").count()
     quarantined = spark.read.format(args.format).load(f"{args.output}/quarantine").count()
+    total = raw.count()
+    if valid + quarantined != total:
+        raise RuntimeError(f"{valid} valid + {quarantined} quarantined rows != {total} input rows")
     return {"valid": valid, "quarantined": quarantined}
 
 
+def _rating_means(job):
+    """A rating-mean job that also reports how many rating rows it left out."""
+
+    def run(spark, tables, args) -> dict:
+        write_table(job(spark, tables), args.output, args.format)
+        counts = movies.ratings_validity_counts_job(spark, tables).first()
+        return {"ratings_left_out_invalid": counts["n_invalid"], "ratings_unmatched": counts["n_valid"] - counts["n_matched"]}
+
+    return run
+
+
+def _tag_token_counts(spark, tables, args) -> dict:
+    lines = read_text_lines(spark, args.text) if args.text else read_table(spark, tables, "tag_lines")
+    write_table(tags.tag_token_counts(lines), args.output, args.format)
+    return {}
+
+
 def _bank_ingest(spark, tables, args) -> dict:
     raw = read_table(spark, tables, "bank_contacts")
     write_table(bank.bank_contacts_ingest(raw), f"{args.output}/valid", args.format)
@@ -122,6 +144,9 @@ def _kmeans_report(spark, tables, args) -> dict:
 
 RUNNERS = {
     "ratings_ingest": _ratings_ingest,
+    "genre_avg_rating": _rating_means(movies.genre_avg_rating_job),
+    "title_avg_rating": _rating_means(movies.title_avg_rating_job),
+    "tag_token_counts": _tag_token_counts,
     "bank_contacts_ingest": _bank_ingest,
     "bank_naive_bayes_report": _bank_report,
     "flower_naive_bayes_report": _flower_report,
@@ -140,6 +165,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--model", help="model folder for report jobs")
     parser.add_argument("--seed", type=int, default=1234)
     parser.add_argument("--keep-existing", action="store_true", help="fail instead of overwriting a saved model")
+    parser.add_argument("--text", help="tag_token_counts: read tag lines from text files instead of a table")
     args = parser.parse_args(argv)
 
     overrides = dict(item.split("=", 1) for item in args.table)
@@ -149,7 +175,7 @@ def main(argv: list[str] | None = None) -> None:
         tables = {n: overrides.get(n, f"{(args.tables or '.').rstrip('/')}/{n}.parquet") for n in names}
     else:
         tables = args.tables
-    if tables is None:
+    if tables is None and not args.text:
         parser.error("give --tables or --table")
 
     spark = SparkSession.builder.appName(f"kestrel-{args.job}").getOrCreate()
