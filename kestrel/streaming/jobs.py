@@ -19,45 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from kestrel.functions import genre_items, tag_tokens
-from kestrel.plans.movies import invalid_ratings, valid_ratings
+from kestrel.plans.movies import invalid_ratings, movie_rating_state, valid_ratings
 from kestrel.session import work_path
 from kestrel.sources.tables import RATINGS_SCHEMA, TAG_LINES_SCHEMA, read_table, table_path
+from kestrel.streaming.common import BATCH_COLUMN, batch_path, run_to_end, stream_source
+from kestrel.streaming.state import TotalsStore
 
 Tables = str | Mapping[str, str]
 
-BATCH_COLUMN = "batch_id"
-
-
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
-def stream_source(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files under folder ``path`` as a stream. A single file is read by
-    watching its folder for that file name only."""
-    reader = spark.readStream.schema(schema).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_file(spark, path):
-        folder, _, name = path.rstrip("/").rpartition("/")
-        return reader.option("pathGlobFilter", name).load(folder or "/")
-    return reader.load(path)
-
-
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-
-
-def run_to_end(writer, checkpoint: str) -> StreamingQuery:
-    """Start ``writer`` with a checkpoint, consume what is available, and wait."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
-
-
 # --------------------------------------------------------------------------- ratings ingest
 
 
@@ -77,8 +46,8 @@ def start_ratings_ingest(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            valid_ratings(batch).write.mode("overwrite").parquet(_batch_path(valid_path, batch_id))
-            invalid_ratings(batch).write.mode("overwrite").parquet(_batch_path(quarantine_path, batch_id))
+            valid_ratings(batch).write.mode("overwrite").parquet(batch_path(valid_path, batch_id))
+            invalid_ratings(batch).write.mode("overwrite").parquet(batch_path(quarantine_path, batch_id))
         finally:
             batch.unpersist()
 
@@ -111,42 +80,38 @@ def start_genre_avg_rating(
     out_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep per-genre (n, rating_sum) as streaming state and publish the whole
-    (genre, avg_rating, n, rating_sum) table after every batch.
-
-    The catalogue is a fixed table exploded into (movie_id, genre) pairs; each
-    batch of valid ratings is joined to it and folded into the state. Published
-    tables are versioned by batch id; ``read_genre_avg_rating`` reads the latest."""
-    pairs = movies.select("movie_id", F.explode(genre_items("genres")).alias("genre"))
-    ratings = valid_ratings(stream_source(spark, source, RATINGS_SCHEMA, max_files_per_trigger))
-    totals = (
-        ratings.select("movie_id", "rating")
-        .join(pairs, "movie_id")
-        .groupBy("genre")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"))
-    )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table = batch.select("genre", (F.col("rating_sum") / F.col("n")).alias("avg_rating"), "n", "rating_sum")
-        table.write.mode("overwrite").parquet(_batch_path(out_path, batch_id))
+    """Keep per-genre (n, rating_sum) totals up to date as ratings arrive, and publish
+    the updated table after every batch.
+
+    Each micro-batch is reduced to a (count, sum) per movie first (map-side partial
+    aggregation absorbs popular movies), joined to the fixed catalogue rows, spread
+    over their genre items and merged into a versioned per-genre table under
+    ``out_path`` (``kestrel.streaming.state.TotalsStore``). Streaming progress in
+    ``checkpoint`` and the store's record of applied batch ids make a restart resume
+    without loss or double counting. ``read_genre_avg_rating`` reads the latest
+    published version."""
+    store = TotalsStore(spark, out_path, "genre")
+    rows = movies.select("movie_id", genre_items("genres").alias("_items"))
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        per_movie = movie_rating_state(batch)
+        per_genre = (
+            rows.join(per_movie, "movie_id")
+            .select(F.explode("_items").alias("genre"), "n", "rating_sum")
+            .groupBy("genre")
+            .agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"))
+        )
+        store.merge_totals(per_genre, batch_id)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    if available_now:
-        return run_to_end(writer, checkpoint)
-    return writer.option("checkpointLocation", checkpoint).start()
-
-
-def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """The table published by the highest batch id under ``path``."""
-    published = spark.read.parquet(path)
-    latest = published.agg(F.max(BATCH_COLUMN)).first()[0]
-    return published.where(F.col(BATCH_COLUMN) == latest).drop(BATCH_COLUMN)
+    stream = stream_source(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
+    return run_to_end(stream.writeStream.foreachBatch(merge_batch), checkpoint)
 
 
 def read_genre_avg_rating(spark: SparkSession, path: str) -> DataFrame:
-    return read_latest_batch(spark, path).select("genre", "avg_rating")
+    """The latest published genre means."""
+    totals = TotalsStore(spark, path, "genre").current()
+    return totals.select("genre", (F.col("rating_sum") / F.col("n")).alias("avg_rating"))
 
 
 # --------------------------------------------------------------------------- running token counts
@@ -172,7 +137,7 @@ def start_tag_token_counts(
     )
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out_path, batch_id))
+        batch.write.mode("overwrite").parquet(batch_path(out_path, batch_id))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_changes)
     if available_now:

@@ -1,4 +1,5 @@
-"""A stored per-movie (n, rating_sum) table that batches of ratings are merged into.
+"""Stored (key, n, rating_sum) totals that batches of ratings are merged into: per
+movie for the rating-state upsert, per genre for the streaming genre means.
 
 Layout under the store folder:
 
@@ -11,9 +12,9 @@ committed is skipped, so replaying a batch after a failure changes nothing; a
 crash between the two writes leaves an uncommitted snapshot that the retry
 overwrites. Readers only follow committed versions.
 
-Each merge rewrites the state, which is catalogue-sized (one row per movie id
-text), not ratings-sized; the batch itself is reduced per movie before the merge,
-with map-side partial aggregation absorbing popular movies.
+Each merge rewrites the totals, which are catalogue-sized (one row per movie id or
+genre), not ratings-sized; the batch itself is reduced per movie before anything
+else, with map-side partial aggregation absorbing popular movies.
 """
 
 from __future__ import annotations
@@ -27,18 +28,21 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.plans.movies import movie_rating_state
 from kestrel.session import work_path
 from kestrel.sources.tables import RATINGS_SCHEMA, table_path
-from kestrel.streaming.jobs import run_to_end, stream_source
+from kestrel.streaming.common import run_to_end, stream_source
 
-STATE_DDL = "movie_id string, n bigint, rating_sum double"
 COMMITS_DDL = "batch_id bigint, version bigint"
 
 Tables = str | Mapping[str, str]
 
 
-class RatingStateStore:
-    def __init__(self, spark: SparkSession, path: str):
+class TotalsStore:
+    """Versioned (key, n, rating_sum) totals that batches are merged into, once each."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.key = key
+        self.ddl = f"{key} string, n bigint, rating_sum double"
 
     @property
     def _commits_path(self) -> str:
@@ -48,7 +52,7 @@ class RatingStateStore:
         return f"{self.path}/state/version={version}"
 
     def commits(self) -> list[tuple[int, int]]:
-        """(batch_id, version) of every applied batch; a handful of rows per run."""
+        """(batch_id, version) of every applied batch; one small row per batch."""
         try:
             rows = self.spark.read.schema(COMMITS_DDL).parquet(self._commits_path).collect()
         except Exception as err:
@@ -62,23 +66,22 @@ class RatingStateStore:
         return max(found) if found else 0
 
     def current(self) -> DataFrame:
-        """The committed state table (empty before the first batch)."""
+        """The committed totals (empty before the first batch)."""
         version = self.version()
         if version == 0:
-            return self.spark.createDataFrame([], STATE_DDL)
-        return self.spark.read.schema(STATE_DDL).parquet(self._snapshot_path(version))
+            return self.spark.createDataFrame([], self.ddl)
+        return self.spark.read.schema(self.ddl).parquet(self._snapshot_path(version))
 
-    def merge(self, ratings: DataFrame, batch_id: int) -> bool:
-        """Merge a batch of raw rating rows; returns False when it was already applied."""
+    def merge_totals(self, delta: DataFrame, batch_id: int) -> bool:
+        """Add a batch's (key, n, rating_sum) totals; False when the batch was applied."""
         applied = self.commits()
         if any(b == batch_id for b, _ in applied):
             return False
         version = max((v for _, v in applied), default=0)
-        delta = movie_rating_state(ratings)
         merged = (
             self.current()
-            .unionByName(delta)
-            .groupBy("movie_id")
+            .unionByName(delta.select(self.key, F.col("n").cast("long").alias("n"), "rating_sum"))
+            .groupBy(self.key)
             .agg(F.sum("n").cast("long").alias("n"), F.sum("rating_sum").alias("rating_sum"))
         )
         merged.write.mode("overwrite").parquet(self._snapshot_path(version + 1))
@@ -87,6 +90,17 @@ class RatingStateStore:
         return True
 
 
+class RatingStateStore(TotalsStore):
+    """Per-movie (n, rating_sum) over valid ratings, merged from batches of raw rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "movie_id")
+
+    def merge(self, ratings: DataFrame, batch_id: int) -> bool:
+        """Merge a batch of raw rating rows; returns False when it was already applied."""
+        return self.merge_totals(movie_rating_state(ratings), batch_id)
+
+
 def start_rating_state_upsert(
     spark: SparkSession,
     source: str,
