@@ -3,8 +3,8 @@
 The index of a value is its 0-based rank by falling row count within its column,
 ties by ascending value text (so '10' precedes '9'). The ranking is computed once
 for all columns in a single aggregation over an unpivoted (column, value) view;
-the resulting table then drives a ``StringIndexerModel``, so the indices used for
-fitting are exactly those reported.
+``fit_index`` fits the same ranking with ``StringIndexer`` (frequency order, ties
+by value text) to transform rows, keeping the label lists in the JVM.
 """
 
 from __future__ import annotations
@@ -38,34 +38,6 @@ def frequency_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-@dataclass
-class CategoryIndex:
-    """A fitted value-to-index mapping for several columns."""
-
-    model: StringIndexerModel
-    labels: dict[str, list[str]]
-    suffix: str = "_idx"
-
-
-def indexer_from_table(index: DataFrame, columns: Sequence[str], suffix: str = "_idx") -> CategoryIndex:
-    """A ``StringIndexerModel`` applying the ranks of ``index`` to ``columns``.
-
-    The label lists (distinct values per column) are brought to the driver, as
-    ``StringIndexer.fit`` would do; they grow with the value domain, not the rows.
-    """
-    rows = index.select("column", "value", "idx").collect()
-    labels = {c: [] for c in columns}
-    for row in sorted(rows, key=lambda r: (r["column"], r["idx"])):
-        labels[row["column"]].append(row["value"])
-    model = StringIndexerModel.from_arrays_of_labels(
-        [labels[c] for c in columns],
-        inputCols=list(columns),
-        outputCols=[c + suffix for c in columns],
-        handleInvalid="error",
-    )
-    return CategoryIndex(model, labels, suffix)
-
-
 @dataclass
 class FittedIndex:
     """A value-to-index mapping fitted by ``StringIndexer`` on the executors."""
@@ -100,26 +72,6 @@ def transform_index(df: DataFrame, index: FittedIndex) -> DataFrame:
     return index.model.transform(as_text)
 
 
-def apply_index(df: DataFrame, indexer: CategoryIndex, columns: Sequence[str]) -> DataFrame:
-    """Adds ``<column>_idx`` doubles; numeric columns are indexed by their text.
-
-    Each output column carries nominal metadata listing exactly its own values, which
-    downstream estimators read for the number of classes or categories."""
-    as_text = df.withColumns({c: F.col(c).cast("string") for c in columns if dict(df.dtypes)[c] != "string"})
-    indexed = indexer.model.transform(as_text)
-    outputs = {c + indexer.suffix: c for c in columns}
-    return indexed.select(
-        *[
-            F.col(name).alias(
-                name, metadata={"ml_attr": {"type": "nominal", "name": name, "vals": indexer.labels[outputs[name]]}}
-            )
-            if name in outputs
-            else F.col(name)
-            for name in indexed.columns
-        ]
-    )
-
-
 def assemble(df: DataFrame, inputs: Sequence[str], out: str = "features") -> DataFrame:
     """Concatenates numeric and vector columns, in order, into one vector column."""
     return VectorAssembler(inputCols=list(inputs), outputCol=out, handleInvalid="error").transform(df)
@@ -128,7 +80,7 @@ def assemble(df: DataFrame, inputs: Sequence[str], out: str = "features") -> Dat
 def one_hot(df: DataFrame, index_columns: Sequence[str], suffix: str = "_vec") -> DataFrame:
     """One-hot vectors of size k-1 per index column (the last index is all zeros).
 
-    The index columns come from ``apply_index``, whose metadata records each
+    The index columns come from ``transform_index``, whose metadata records each
     column's k values, so fitting the encoder reads no data and a part of the rows
     lacking the highest index still encodes with the full width.
     """

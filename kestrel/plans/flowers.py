@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.evaluation import accuracy, confusion_matrix
-from kestrel.operators.features import apply_index, assemble, frequency_index, indexer_from_table
+from kestrel.operators.features import assemble, fit_index, frequency_index, transform_index
 from kestrel.operators.relational import describe_columns
 from kestrel.operators.naive_bayes import NaiveBayesFit, fit_naive_bayes
 from kestrel.operators.split import with_test_flag
@@ -53,11 +53,10 @@ class FlowerEncoding:
 
 def encode_flowers(raw: DataFrame) -> FlowerEncoding:
     usable = usable_flowers(raw)
-    index = frequency_index(usable, ["species"])
-    indexer = indexer_from_table(index, ["species"])
-    indexed = apply_index(usable, indexer, ["species"])
+    index = fit_index(usable, ["species"])
+    indexed = transform_index(usable, index)
     rows = assemble(indexed, MEASURES).withColumnRenamed("species_idx", "label")
-    return FlowerEncoding(rows.select("sample_id", "species", "label", "features"), indexer.labels["species"])
+    return FlowerEncoding(rows.select("sample_id", "species", "label", "features"), index.labels_of("species"))
 
 
 def _all_labels(enc: FlowerEncoding) -> list[float]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.evaluation import confusion_matrix
-from kestrel.operators.features import apply_index, assemble, frequency_index, indexer_from_table, one_hot
+from kestrel.operators.features import assemble, fit_index, frequency_index, one_hot, transform_index
 from kestrel.operators.split import fold_number, with_test_flag
 from kestrel.sources import read_table
 
@@ -52,8 +52,7 @@ def survey_category_index(raw: DataFrame) -> DataFrame:
 def encode_survey(raw: DataFrame) -> DataFrame:
     """Usable rows with ``features`` (concatenated one-hot vectors) and ``label``."""
     usable = usable_responses(raw)
-    index = frequency_index(usable, INDEXED)
-    indexed = apply_index(usable, indexer_from_table(index, INDEXED), INDEXED)
+    indexed = transform_index(usable, fit_index(usable, INDEXED))
     idx_cols = [c + "_idx" for c in CATEGORIES]
     encoded = one_hot(indexed, idx_cols)
     assembled = assemble(encoded, [c + "_vec" for c in idx_cols])
