@@ -108,3 +108,21 @@ def test_upsert_stream_resumes(spark, small, ratings_parts, tmp_path):
     got = sorted(rows_of(RatingStateStore(spark, store_path).current()))
     want = sorted(rows_of(M.movie_rating_state_job(spark, small)))
     assert got == want
+
+
+def test_store_recovers_from_a_crash_between_snapshot_and_commit(spark, tmp_path):
+    from kestrel.streaming.state import TotalsStore
+
+    store = TotalsStore(spark, str(tmp_path / "store"), "genre")
+    first = spark.createDataFrame([("X", 2, 7.0), ("Y", 1, 4.0)], "genre string, n long, rating_sum double")
+    second = spark.createDataFrame([("X", 1, 1.0)], "genre string, n long, rating_sum double")
+    assert store.merge_totals(first, 0)
+    # a crash after writing snapshot 2 but before recording batch 1: the snapshot
+    # exists, the commit does not
+    merged = store.current().unionByName(second).groupBy("genre").sum("n", "rating_sum")
+    merged.toDF("genre", "n", "rating_sum").write.mode("overwrite").parquet(str(tmp_path / "store/state/version=2"))
+    assert store.version() == 1
+    assert store.merge_totals(second, 1)
+    assert not store.merge_totals(second, 1)
+    got = {r["genre"]: (r["n"], r["rating_sum"]) for r in store.current().collect()}
+    assert got == {"X": (3, 8.0), "Y": (1, 4.0)}
