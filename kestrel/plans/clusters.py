@@ -153,7 +153,7 @@ def vector_kmeans_cost_job(spark: SparkSession, tables: Tables) -> DataFrame:
     return vector_kmeans_cost(_points(spark, tables), _fitted_model_path(spark, tables))
 
 
-# Reference SQL over a ``vector_lines`` view, for the tests.
+# DuckDB statements over a ``vector_lines`` view, for the tests.
 
 VECTOR_POINTS_INGEST_SQL = r"""
     SELECT point_id, CAST(p[1] AS DOUBLE) AS x, CAST(p[2] AS DOUBLE) AS y, CAST(p[3] AS DOUBLE) AS z
@@ -162,7 +162,7 @@ VECTOR_POINTS_INGEST_SQL = r"""
 
 
 def centre_cost_sql(centres: list[tuple[float, ...]]) -> str:
-    """Reference SQL for the assignment and cost against given centres."""
+    """DuckDB statement for the assignment and cost against given centres."""
     dists = ", ".join(
         "(" + " + ".join(f"power({a} - {c[i]!r}, 2)" for i, a in enumerate(AXES)) + ")" for c in centres
     )

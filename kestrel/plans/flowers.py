@@ -140,7 +140,7 @@ def flower_naive_bayes_report_job(spark: SparkSession, tables: Tables) -> DataFr
 
 
 # --------------------------------------------------------------------------- DuckDB statements
-# Reference SQL over a ``flower_measures`` view, for the tests.
+# DuckDB statements over a ``flower_measures`` view, for the tests.
 
 _USABLE_WHERE = " AND ".join(f"{c} IS NOT NULL" for c in MEASURES + ["species"])
 _LONG = " UNION ALL ".join(f"SELECT sample_id, label, '{c}' AS term, {c} AS x FROM indexed" for c in MEASURES)

@@ -293,7 +293,7 @@ def title_rating_positions_job(spark: SparkSession, tables: Tables) -> DataFrame
 
 
 # --------------------------------------------------------------------------- DuckDB statements
-# Reference SQL for the jobs above, over views named after the input tables. The
+# DuckDB statements for the jobs above, over views named after the input tables. The
 # tests run each against DuckDB and compare with the Spark result.
 
 _VALID_RATINGS = r"""

@@ -102,7 +102,7 @@ def sparse_naive_bayes_report_job(spark: SparkSession, tables: Tables) -> DataFr
 
 
 # --------------------------------------------------------------------------- DuckDB statements
-# Reference SQL over a ``libsvm_lines`` view, for the tests.
+# DuckDB statements over a ``libsvm_lines`` view, for the tests.
 
 _SPARSE_STEPS = rf"""
     WITH parts AS MATERIALIZED (

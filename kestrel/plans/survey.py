@@ -207,7 +207,7 @@ def survey_confusion_matrix_job(spark: SparkSession, tables: Tables) -> DataFram
 
 
 # --------------------------------------------------------------------------- DuckDB statements
-# Reference SQL over a ``survey_responses`` view, for the tests.
+# DuckDB statements over a ``survey_responses`` view, for the tests.
 
 _SURVEY_STEPS = """
     WITH usable AS MATERIALIZED (

@@ -63,7 +63,7 @@ def approx_tag_distinct_tokens_job(spark: SparkSession, tables: Tables) -> DataF
     return approx_tag_distinct_tokens(read_tag_lines(spark, tables))
 
 
-# Reference SQL over a ``tag_lines`` view, for the tests.
+# DuckDB statements over a ``tag_lines`` view, for the tests.
 
 _TAG_ITEMS = r"""
     SELECT line_id,
