@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,10 +106,14 @@ def flower_naive_bayes_report(raw: DataFrame, model_path: str, seed: int = 1234,
     summary = flower_describe(raw)
     enc = encode_flowers(raw)
     flagged = with_test_flag(enc.rows, "sample_id", test_weight, seed)
-    fit = fit_naive_bayes(flagged.where(~F.col("in_test")))
-    fit.save(model_path, overwrite=True)
+    cached = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit = fit_naive_bayes(cached.where(~F.col("in_test")))
+        fit.save(model_path, overwrite=True)
+        acc = accuracy(fit.score(cached.where(F.col("in_test")))).first()["accuracy"]
+    finally:
+        cached.unpersist()
     rows = fit.score(flagged).select("sample_id", "in_test", "label", "prediction")
-    acc = accuracy(rows.where("in_test")).first()["accuracy"]
     return FlowerReport(rows, acc, summary, model_path)
 
 

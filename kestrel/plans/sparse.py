@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.evaluation import accuracy
 from kestrel.operators.naive_bayes import SparseNaiveBayes, fit_sparse_naive_bayes
 from kestrel.operators.split import with_test_flag
 from kestrel.session import work_path
@@ -63,15 +63,23 @@ def sparse_naive_bayes_report(points: DataFrame, model_path: str, seed: int = 12
     and check that the reloaded model predicts exactly as the fitted one."""
     spark = points.sparkSession
     flagged = with_test_flag(points, "point_id", test_weight, seed)
-    model = fit_sparse_naive_bayes(flagged.where(~F.col("in_test")), NUM_FEATURES)
-    model.save(spark, model_path, overwrite=True)
+    # Parsed points feed the fit, the reload check and the accuracy pass.
+    cached = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_sparse_naive_bayes(cached.where(~F.col("in_test")), NUM_FEATURES)
+        model.save(spark, model_path, overwrite=True)
+        reloaded = SparseNaiveBayes.load(spark, model_path, NUM_FEATURES)
+        both = reloaded.score(model.score(cached).withColumnRenamed("prediction", "_first").drop(
+            "probability_max", "probabilities"
+        ))
+        check = both.agg(
+            F.count_if(~F.col("prediction").eqNullSafe(F.col("_first"))).alias("disagreements"),
+            F.avg(F.when(F.col("in_test"), (F.col("_first") == F.col("label")).cast("double"))).alias("accuracy"),
+        ).first()
+    finally:
+        cached.unpersist()
     rows = model.score(flagged).select("point_id", "in_test", "label", "prediction")
-    reloaded = SparseNaiveBayes.load(spark, model_path, NUM_FEATURES).score(flagged).select(
-        "point_id", F.col("prediction").alias("_again")
-    )
-    disagreements = rows.join(reloaded, "point_id").where(~F.col("prediction").eqNullSafe(F.col("_again"))).count()
-    acc = accuracy(rows.where("in_test")).first()["accuracy"]
-    return SparseReport(rows, acc, model_path, disagreements == 0)
+    return SparseReport(rows, check["accuracy"], model_path, check["disagreements"] == 0)
 
 
 # --------------------------------------------------------------------------- jobs over tables
