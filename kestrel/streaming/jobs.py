@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,12 +43,10 @@ def start_ratings_ingest(
     are kept; nothing is dropped for lateness."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            valid_ratings(batch).write.mode("overwrite").parquet(batch_path(valid_path, batch_id))
-            invalid_ratings(batch).write.mode("overwrite").parquet(batch_path(quarantine_path, batch_id))
-        finally:
-            batch.unpersist()
+        # Two filtered writes re-read the batch's files rather than caching the batch:
+        # a Parquet re-read costs less than materialising a large batch in memory.
+        valid_ratings(batch).write.mode("overwrite").parquet(batch_path(valid_path, batch_id))
+        invalid_ratings(batch).write.mode("overwrite").parquet(batch_path(quarantine_path, batch_id))
 
     stream = stream_source(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(write_batch)
