@@ -13,9 +13,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.relational import row_index
+
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column, value, n)``: rows holding each text value of each column."""
@@ -28,14 +30,13 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def frequency_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column, value, idx, n)``: the frequency rank of every value of every column.
 
-    The rank window is partitioned by column over distinct values, so each task
-    holds the distinct values of one column, never the input rows.
+    Ranks are gap-free positions within each column (``row_index``): the distinct
+    values are sorted globally and spread over many tasks, so a column with a huge
+    number of distinct values never lands in one task.
     """
     counts = value_counts(df, columns)
-    rank = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.select(
-        "column", "value", (F.row_number().over(rank) - 1).cast("double").alias("idx"), F.col("n").cast("long").alias("n")
-    )
+    ranked = row_index(counts, [F.col("n").desc(), F.col("value").asc()], out="idx", partition_by=["column"])
+    return ranked.select("column", "value", F.col("idx").cast("double").alias("idx"), F.col("n").cast("long").alias("n"))
 
 
 @dataclass

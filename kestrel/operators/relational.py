@@ -53,17 +53,23 @@ def first_rows(df: DataFrame, n: int, order_by: Sequence[Column], rank: str = "r
     return top.select(F.row_number().over(Window.orderBy(*order_by)).alias(rank), "*")
 
 
-def row_index(df: DataFrame, order_by: Sequence[Column], out: str = "idx") -> DataFrame:
-    """Adds the gap-free 0-based position of every row in a total order.
-
-    A window without partitions would pull every row into one task. Instead the rows
-    are range-partitioned by the sort, the sorted partitions are checkpointed so that
-    their ids are stable, and each row's position is its partition's offset (a
-    prefix sum over per-partition counts, one number per partition) plus its place
-    inside the partition. ``order_by`` must be a total order for a repeatable result.
+def row_index(
+    df: DataFrame, order_by: Sequence[Column], out: str = "idx", partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Adds the gap-free 0-based position of every row in a total order, counted
+    within each ``partition_by`` group when one is given.
+
+    A window would pull every row of an order (or of a group) into one task.
+    Instead the rows are range-partitioned by a global sort on (group, order), the
+    sorted partitions are checkpointed so that their ids are stable, and each row's
+    position is its partition's offset (a prefix sum over per-partition counts, one
+    number per partition) plus its place inside the partition. A group that spans
+    many partitions stays spread over them; its first position is then subtracted.
+    ``order_by`` must make the order total within a group for a repeatable result.
     """
     spark = df.sparkSession
-    ordered = df.orderBy(*order_by).select(
+    keys = [F.col(c).asc() for c in partition_by] + list(order_by)
+    ordered = df.orderBy(*keys).select(
         "*",
         F.spark_partition_id().alias("_kestrel_part"),
         F.monotonically_increasing_id().alias("_kestrel_mono"),
@@ -76,11 +82,19 @@ def row_index(df: DataFrame, order_by: Sequence[Column], out: str = "idx") -> Da
         running += row["count"]
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_kestrel_part int, _kestrel_offset long")
     inside = F.col("_kestrel_mono") - F.shiftleft(F.col("_kestrel_part").cast("long"), 33)
-    return (
+    placed = (
         ordered.join(F.broadcast(offset_df), "_kestrel_part")
         .withColumn(out, F.col("_kestrel_offset") + inside)
         .drop("_kestrel_part", "_kestrel_mono", "_kestrel_offset")
     )
+    if not partition_by:
+        return placed
+    starts = placed.groupBy(*partition_by).agg(F.min(out).alias("_kestrel_start"))
+    return (
+        placed.join(starts, list(partition_by))
+        .withColumn(out, F.col(out) - F.col("_kestrel_start"))
+        .drop("_kestrel_start")
+    )
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

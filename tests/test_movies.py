@@ -93,3 +93,23 @@ def test_flagship_plan_reduces_ratings_before_the_join(spark, medium):
     assert "CartesianProduct" not in plan and "Python" not in plan
     # ratings are read with only the two columns the job needs
     assert "ReadSchema: struct<movie_id:string,rating:string>" in plan
+
+
+def test_positions_within_groups_span_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.relational import row_index
+
+    # one group holds most rows, so it spans several sorted partitions
+    df = spark.range(0, 5000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 10).cast("string"))).alias("g"),
+        F.col("id"),
+    )
+    indexed = row_index(df.repartition(8), [F.col("id").asc()], out="idx", partition_by=["g"])
+    stats = {r["g"]: (r["lo"], r["hi"], r["n"], r["d"]) for r in indexed.groupBy("g").agg(
+        F.min("idx").alias("lo"), F.max("idx").alias("hi"), F.count(F.lit(1)).alias("n"), F.countDistinct("idx").alias("d")
+    ).collect()}
+    for g, (lo, hi, n, d) in stats.items():
+        assert lo == 0 and hi == n - 1 and d == n, g
+    first = indexed.where("g = 'hot'").orderBy("idx").limit(3).select("id").collect()
+    assert [r["id"] for r in first] == [0, 1, 2]
