@@ -92,3 +92,26 @@ def test_functions_stay_in_the_jvm(spark):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEval" not in text
     assert F is not None
+
+
+def _jvm_split(text: str, sep: str) -> list[str]:
+    """Plain-Python statement of the item rule: cut at every separator, then drop
+    trailing empty items, except that an empty text is one empty item."""
+    if text == "":
+        return [""]
+    items = text.split(sep)
+    while items and items[-1] == "":
+        items.pop()
+    return items
+
+
+def test_split_items_matches_the_rule_on_random_texts(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = ["a", "b", "|", "|", " ", "é", "\n"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(400)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    got = {r["i"]: r["items"] for r in df.select("i", split_items("v", "|").alias("items")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == _jvm_split(text, "|"), repr(text)
