@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kestrel.operators.relational import merge_totals
 from kestrel.plans.movies import movie_rating_state
 from kestrel.session import work_path
 from kestrel.sources.tables import RATINGS_SCHEMA, table_path
@@ -78,12 +79,8 @@ class TotalsStore:
         if any(b == batch_id for b, _ in applied):
             return False
         version = max((v for _, v in applied), default=0)
-        merged = (
-            self.current()
-            .unionByName(delta.select(self.key, F.col("n").cast("long").alias("n"), "rating_sum"))
-            .groupBy(self.key)
-            .agg(F.sum("n").cast("long").alias("n"), F.sum("rating_sum").alias("rating_sum"))
-        )
+        stacked = self.current().unionByName(delta.select(self.key, F.col("n").cast("long").alias("n"), "rating_sum"))
+        merged = merge_totals(stacked, [self.key], n="n", total="rating_sum")
         merged.write.mode("overwrite").parquet(self._snapshot_path(version + 1))
         commit = self.spark.createDataFrame([(int(batch_id), version + 1)], COMMITS_DDL)
         commit.coalesce(1).write.mode("append").parquet(self._commits_path)
