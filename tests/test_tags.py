@@ -33,3 +33,21 @@ def test_distinct_estimate_within_five_percent(spark, request, folder_name):
     estimate = G.approx_tag_distinct_tokens_job(spark, folder).first()["distinct_tokens"]
     exact = sql_rows(folder, G.EXACT_TAG_DISTINCT_TOKENS_SQL)[0][0]
     assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_counts_match_a_plain_count_on_random_lines(spark):
+    import random
+    from collections import Counter
+
+    rng = random.Random(11)
+    pieces = ["tg1", "Noir", "noir", " noir", "", "日本", "x,y"]
+    lines = [",".join(rng.choice(pieces) for _ in range(rng.randint(0, 6))) for _ in range(300)]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    want = Counter()
+    for line in lines:
+        items = line.split(",") if line else [""]
+        while items and items[-1] == "" and line != "":
+            items.pop()
+        want.update(items[1:])
+    got = {r["token"]: r["n"] for r in G.tag_token_counts(df).collect()}
+    assert got == dict(want)
