@@ -5,6 +5,7 @@
         --table ratings=/data/ratings.parquet --output /out/genre_means
     python -m kestrel.cli ratings_ingest --tables /data/tables --output /out/ratings
     python -m kestrel.cli tag_token_counts --text /data/tag_exports/ --output /out/token_counts
+    python -m kestrel.cli vector_kmeans_report --text /data/points.txt --output /out/km --model /models/km
     python -m kestrel.cli bank_naive_bayes_report --tables /data --output /out/bank --model /models/bank
 
 Inputs are Parquet tables named after their role (``movies``, ``ratings``,
@@ -128,15 +129,22 @@ def _flower_report(spark, tables, args) -> dict:
     return {"test_accuracy": report.accuracy, "model": report.model_path}
 
 
+def _point_lines(spark, tables, args, table: str):
+    """Point lines from text files (``--text``) or from the named lines table."""
+    if args.text:
+        return read_text_lines(spark, args.text).withColumnRenamed("line_id", "point_id")
+    return read_table(spark, tables, table)
+
+
 def _sparse_report(spark, tables, args) -> dict:
-    points = sparse.libsvm_points_ingest(read_table(spark, tables, "libsvm_lines"))
+    points = sparse.libsvm_points_ingest(_point_lines(spark, tables, args, "libsvm_lines"))
     report = sparse.sparse_naive_bayes_report(points, args.model, seed=args.seed)
     write_table(report.rows, args.output, args.format)
     return {"test_accuracy": report.accuracy, "reload_agrees": report.reload_agrees, "model": report.model_path}
 
 
 def _kmeans_report(spark, tables, args) -> dict:
-    points = clusters.vector_points_ingest(read_table(spark, tables, "vector_lines"))
+    points = clusters.vector_points_ingest(_point_lines(spark, tables, args, "vector_lines"))
     report = clusters.vector_kmeans_report(points, args.model, seed=args.seed, overwrite=not args.keep_existing)
     write_table(report.rows, args.output, args.format)
     return {"cost": report.cost, "model": report.model_path}
@@ -165,7 +173,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--model", help="model folder for report jobs")
     parser.add_argument("--seed", type=int, default=1234)
     parser.add_argument("--keep-existing", action="store_true", help="fail instead of overwriting a saved model")
-    parser.add_argument("--text", help="tag_token_counts: read tag lines from text files instead of a table")
+    parser.add_argument(
+        "--text",
+        help="read lines from text files instead of a table (tag_token_counts, vector_kmeans_report, "
+        "sparse_naive_bayes_report)",
+    )
     args = parser.parse_args(argv)
 
     overrides = dict(item.split("=", 1) for item in args.table)
