@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from kestrel.functions import genre_items, is_plain_decimal, parse_decimal, parse_int, split_items, tag_tokens
 
@@ -91,7 +90,6 @@ def test_functions_stay_in_the_jvm(spark):
     plan = df.select(tag_tokens("line"), genre_items("line"), parse_decimal("rating"), parse_int("rating"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEval" not in text
-    assert F is not None
 
 
 def _jvm_split(text: str, sep: str) -> list[str]:
