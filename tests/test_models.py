@@ -151,3 +151,15 @@ def test_depth_scores_and_report(spark, medium):
     total = sum(r["n"] for r in report.confusion.collect())
     assert total == V.usable_responses(raw).count()
     assert report.best_depth in (2, 3, 4, 5)
+
+
+def test_regression_report_covers_every_stage(spark, medium):
+    raw = A.read_ad_spend(spark, medium)
+    rows = {(r["stage"], r["name"]): r["value"] for r in A.ad_spend_regression_report(raw).collect()}
+    assert {s for s, _ in rows} == {"all_rows", "tuned", "train", "test"}
+    assert rows[("tuned", "reg_param")] in A.REG_PARAMS and rows[("tuned", "l1_ratio")] in A.L1_RATIOS
+    usable = A.usable_markets(raw).count()
+    assert rows[("train", "rows")] + rows[("test", "rows")] == usable
+    for term in A.TERMS:
+        assert ("all_rows", term) in rows and ("tuned", term) in rows
+    assert 0.0 < rows[("all_rows", "r2")] <= 1.0
