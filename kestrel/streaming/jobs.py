@@ -26,6 +26,9 @@ from kestrel.streaming.state import TotalsStore
 
 Tables = str | Mapping[str, str]
 
+#: Suffix of the sibling folder holding compacted token-count snapshots.
+SNAPSHOT_SUFFIX = "_snapshots"
+
 # --------------------------------------------------------------------------- ratings ingest
 
 
@@ -142,10 +145,45 @@ def start_tag_token_counts(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Batch id through which the newest compacted snapshot of ``path`` counts."""
+    try:
+        found = spark.read.parquet(f"{path.rstrip('/')}{SNAPSHOT_SUFFIX}").agg(F.max("through")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    return found
+
+
 def read_tag_token_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Latest count of every token across the written batches (one shuffle by token)."""
+    """Latest count of every token: the newest compacted snapshot, updated by the
+    batches written after it (one shuffle by token). Partition pruning on the batch
+    id keeps older batches out of the scan, so reading costs the batches since the
+    last compaction, not the whole history."""
     changes = spark.read.parquet(path)
-    return changes.groupBy("token").agg(F.max_by("n", BATCH_COLUMN).alias("n"))
+    through = _latest_snapshot(spark, path)
+    if through is None:
+        return changes.groupBy("token").agg(F.max_by("n", BATCH_COLUMN).alias("n"))
+    snapshot = (
+        spark.read.parquet(f"{path.rstrip('/')}{SNAPSHOT_SUFFIX}")
+        .where(F.col("through") == through)
+        .select("token", "n", F.lit(through).cast("long").alias(BATCH_COLUMN))
+    )
+    recent = changes.where(F.col(BATCH_COLUMN) > through).select("token", "n", F.col(BATCH_COLUMN).cast("long"))
+    return snapshot.unionByName(recent).groupBy("token").agg(F.max_by("n", BATCH_COLUMN).alias("n"))
+
+
+def compact_tag_token_counts(spark: SparkSession, path: str) -> int:
+    """Write the current counts as a snapshot through the newest written batch, into
+    the sibling folder ``<path>_snapshots/through=<batch id>``; returns that id.
+
+    Run it now and then on a long-running stream: later reads start from the
+    snapshot. Batch outputs are left in place."""
+    newest = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0]
+    counts = read_tag_token_counts(spark, path)
+    counts.write.mode("overwrite").parquet(f"{path.rstrip('/')}{SNAPSHOT_SUFFIX}/through={newest}")
+    return int(newest)
 
 
 # --------------------------------------------------------------------------- jobs over tables

@@ -126,3 +126,17 @@ def test_store_recovers_from_a_crash_between_snapshot_and_commit(spark, tmp_path
     assert not store.merge_totals(second, 1)
     got = {r["genre"]: (r["n"], r["rating_sum"]) for r in store.current().collect()}
     assert got == {"X": (3, 8.0), "Y": (1, 4.0)}
+
+
+def test_token_counts_compaction_keeps_the_counts(spark, small, tmp_path):
+    parts = _stage_parts(read_table(spark, small, "tag_lines"), str(tmp_path / "parts"), 3)
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    _move_into(parts[:2], source)
+    J.start_tag_token_counts(spark, source, f"{out}/counts", f"{out}/checkpoint", max_files_per_trigger=1)
+    through = J.compact_tag_token_counts(spark, f"{out}/counts")
+    assert through >= 0
+    _move_into(parts[2:], source)
+    J.start_tag_token_counts(spark, source, f"{out}/counts", f"{out}/checkpoint", max_files_per_trigger=1)
+    got = dict(rows_of(J.read_tag_token_counts(spark, f"{out}/counts")))
+    want = dict(rows_of(G.tag_token_counts_job(spark, small)))
+    assert got == want
