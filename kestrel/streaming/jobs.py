@@ -80,6 +80,7 @@ def start_genre_avg_rating(
     out_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Keep per-genre (n, rating_sum) totals up to date as ratings arrive, and publish
     the updated table after every batch.
@@ -105,7 +106,10 @@ def start_genre_avg_rating(
         store.merge_totals(per_genre, batch_id)
 
     stream = stream_source(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
-    return run_to_end(stream.writeStream.foreachBatch(merge_batch), checkpoint)
+    writer = stream.writeStream.foreachBatch(merge_batch)
+    if available_now:
+        return run_to_end(writer, checkpoint)
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def read_genre_avg_rating(spark: SparkSession, path: str) -> DataFrame:

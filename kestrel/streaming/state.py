@@ -104,17 +104,22 @@ def start_rating_state_upsert(
     store_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge every micro-batch of a ratings stream into the store, to the end of the
-    available input. Streaming progress and the store's commit log together make a
-    restart resume without loss or double counting."""
+    """Merge every micro-batch of a ratings stream into the store (to the end of the
+    available input, or continuously with ``available_now=False``). Streaming
+    progress and the store's commit log together make a restart resume without loss
+    or double counting."""
     store = RatingStateStore(spark, store_path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch, batch_id)
 
     stream = stream_source(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
-    return run_to_end(stream.writeStream.foreachBatch(merge_batch), checkpoint)
+    writer = stream.writeStream.foreachBatch(merge_batch)
+    if available_now:
+        return run_to_end(writer, checkpoint)
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def movie_rating_state_upsert_job(spark: SparkSession, tables: Tables) -> DataFrame:

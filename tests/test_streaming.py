@@ -140,3 +140,18 @@ def test_token_counts_compaction_keeps_the_counts(spark, small, tmp_path):
     got = dict(rows_of(J.read_tag_token_counts(spark, f"{out}/counts")))
     want = dict(rows_of(G.tag_token_counts_job(spark, small)))
     assert got == want
+
+
+def test_continuous_genre_stream(spark, small, ratings_parts, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    movies = read_table(spark, small, "movies")
+    _move_into(ratings_parts, source)
+    query = J.start_genre_avg_rating(
+        spark, source, movies, f"{out}/table", f"{out}/checkpoint", max_files_per_trigger=2, available_now=False
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = dict(rows_of(J.read_genre_avg_rating(spark, f"{out}/table")))
+    assert got == dict(rows_of(M.genre_avg_rating_job(spark, small)))
