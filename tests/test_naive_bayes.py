@@ -130,3 +130,13 @@ def test_hash_split_is_disjoint_and_complete(spark):
     flagged = with_test_flag(df, "key", 0.25, seed=3)
     assert flagged.count() == 1000
     assert flagged.where(F.col("in_test").isNull()).count() == 0
+
+
+def test_bank_ingest_and_quarantine_partition_the_input(spark, odd):
+    raw = B.read_bank(spark, odd)
+    valid = B.bank_contacts_ingest(raw).count()
+    quarantined = B.bank_contacts_quarantine(raw)
+    assert valid + quarantined.count() == raw.count()
+    # quarantined rows keep their text unchanged
+    assert quarantined.columns == raw.columns
+    assert dict(quarantined.dtypes)["age"] == "string"
