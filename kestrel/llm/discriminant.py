@@ -159,6 +159,23 @@ def scored(measured: DataFrame, model: QualityModel) -> DataFrame:
     return measured.withColumn("score", score("x"))
 
 
+def accepted(docs: DataFrame, model: QualityModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, without moving any row."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(text_statistics(texts)))
+
+    return docs.where(score(F.col(text_col).cast("string")) >= least)
+
+
+def fitted_to_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A model learnt from the texts of ``docs`` that have a label and are not held out."""
+    known = labels.select("doc_id", F.col("quality").alias("label")).where(~held_out())
+    measured = with_statistics(docs.join(known.select("doc_id"), "doc_id", "left_semi"), "doc_id", "text")
+    return fit_quality(measured.withColumnRenamed("id", "doc_id").join(known, "doc_id"))
+
+
 def held_out(id_col: str = "doc_id"):
     """True for the third of all ids that no model may learn from."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
