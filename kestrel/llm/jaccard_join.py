@@ -10,8 +10,10 @@ shingles are dealt by hash into a few more groups than partners can differ in, a
 group's content is one combination, so partners agree on a whole group. Every candidate
 is verified on the full sets.
 
-Large groups of near copies stay linear: entries of one index key are compared with one
-head first, and only entries that are still in different components meet each other."""
+Large groups of near copies stay linear: entries of one index key are compared with two
+heads first, and only entries that are still in different components meet each other.
+Before the full sets are fetched, a parity sketch of each set rules out most candidates:
+two sets differ in at least as many shingles as their sketches differ in bits."""
 
 from __future__ import annotations
 
@@ -32,6 +34,11 @@ FREQUENT_SHARE = 1 / 5000
 FREQUENT_LEAST = 20
 #: Index entries of one rare shingle beyond which its texts also index combinations.
 CROWDED = 200
+#: Entries of one index key that meet in a join; those of longer keys meet in blocks.
+JOINED = 30
+BLOCK = 1000
+#: Bits of the parity sketch, in words of 64.
+SKETCH_WORDS = 16
 #: Shingles counted together in one task before the locally repeated ones are passed on.
 COUNT_BLOCK = 1 << 22
 
@@ -88,6 +95,12 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray | None, percent: int)
     return np.unique(singles)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per hash class: whether the set has an odd number of shingles in it."""
+    bits = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
 def _frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
     """All shingles that reach FREQUENT_SHARE, exactly: one that does reaches the share
     in at least one block, and blocks pass on every shingle that does. At most (mean set
@@ -121,7 +134,7 @@ def _frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _indexed(texts: DataFrame, size: int, percent: int, frequent: np.ndarray | None) -> DataFrame:
-    """``(id, n, digest_a, digest_b, keys)`` per text; the digests name the whole set."""
+    """``(id, n, digest_a, digest_b, sketch, keys)`` per text; the digests name the whole set."""
     id_type = texts.schema["id"].dataType.simpleString()
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
@@ -131,7 +144,7 @@ def _indexed(texts: DataFrame, size: int, percent: int, frequent: np.ndarray | N
             for row, s in shingle_sets(batch.column(1), size):
                 keys = index_keys(s, known, percent).view(np.int64)
                 a, b = s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mixed(s)) if len(s) else np.uint64(0)
-                rows.append((len(s), a, b, keys))
+                rows.append((len(s), a, b, parity_sketch(s), keys))
                 if len(rows) == 1000 or row == batch.num_rows - 1:
                     yield pa.RecordBatch.from_arrays(
                         [
@@ -140,12 +153,13 @@ def _indexed(texts: DataFrame, size: int, percent: int, frequent: np.ndarray | N
                             pa.array(np.array([r[1] for r in rows], dtype=np.uint64).view(np.int64)),
                             pa.array(np.array([r[2] for r in rows], dtype=np.uint64).view(np.int64)),
                             pa.array([r[3] for r in rows], pa.list_(pa.int64())),
+                            pa.array([r[4] for r in rows], pa.list_(pa.int64())),
                         ],
-                        ["id", "n", "digest_a", "digest_b", "keys"],
+                        ["id", "n", "digest_a", "digest_b", "sketch", "keys"],
                     )
                     first, rows = row + 1, []
 
-    return texts.mapInArrow(index, f"id {id_type}, n long, digest_a long, digest_b long, keys array<long>")
+    return texts.mapInArrow(index, f"id {id_type}, n long, digest_a long, digest_b long, sketch array<long>, keys array<long>")
 
 
 def _sets(texts: DataFrame, size: int) -> DataFrame:
@@ -165,13 +179,24 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(whole, f"id {id_type}, shingles array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``(a, b)`` pairs that sizes and sketches do not rule out."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("id").alias(side), F.struct("n", "sketch").alias(f"of_{side}")), side)
+    differ = sum((F.bit_count(F.get("of_a.sketch", F.lit(i)).bitwiseXOR(F.get("of_b.sketch", F.lit(i)))) for i in range(SKETCH_WORDS)), F.lit(0))
+    sizes = F.col("of_a.n") + F.col("of_b.n")
+    fits = 100 * F.least("of_a.n", "of_b.n") >= percent * F.greatest("of_a.n", "of_b.n")
+    return pairs.where(fits & ((100 + percent) * differ <= (100 - percent) * sizes)).select("a", "b")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``(a, b)`` pairs whose whole sets reach the threshold."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    joined = pairs.join(left, "a").join(right, "b").withColumn("both", both)
-    return joined.where(100 * F.col("both") >= percent * (F.size("of_a") + F.size("of_b") - F.col("both"))).select("a", "b")
+    asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    sets = settled(_sets(texts.join(asked, "id", "left_semi"), size))
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
+    pairs = pairs.withColumn("both", F.size(F.array_intersect("of_a", "of_b")))
+    return pairs.where(100 * F.col("both") >= percent * (F.size("of_a") + F.size("of_b") - F.col("both"))).select("a", "b")
 
 
 def similar_groups(
@@ -190,23 +215,22 @@ def similar_groups(
     # Texts with equal sets link without a comparison; their smallest id stands for all.
     entries = indexed.where("n > 0").groupBy("digest_a", "digest_b", "n")
     heads = entries.agg(F.min("id").alias("id"), F.any_value("keys").alias("keys"))
-    buckets = _buckets(heads.select("id", "n", F.explode("keys").alias("key")))
+    buckets = _buckets(heads.select("id", F.explode("keys").alias("key")))
     crowded = buckets.where((F.col("key") % 2 == 0) & (F.col("entries") > CROWDED)).select("id").distinct()
     again = _indexed(texts.join(crowded, "id", "left_semi"), size, percent, None)
     buckets = buckets.where((F.col("key") % 2 != 0) | (F.col("entries") <= CROWDED))
-    buckets = settled(buckets.union(_buckets(again.select("id", "n", F.explode("keys").alias("key")))))
-    sets = settled(_sets(texts.join(buckets.select("id").distinct(), "id", "left_semi"), size))
-
-    links, groups = None, None
-    for head in (F.min, F.max, None):
-        open_ = buckets.withColumn("component", F.col("id"))
-        if groups is not None:
-            open_ = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
-            open_ = open_.withColumn("component", F.coalesce("component", "id"))
-        pairs = settled(_pairs(open_, head, percent).distinct())
-        found = settled(_verified(pairs, sets, percent))
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
+    buckets = settled(buckets.union(_buckets(again.select("id", F.explode("keys").alias("key")))))
+    sketches = indexed.select("id", "n", "sketch")
+
+    near = _pairs(_unresolved(buckets.withColumn("component", F.col("id"))), [F.min, F.max])
+    links = settled(_verified(settled(_plausible(near, sketches, percent)), texts, size, percent))
+    groups = connected_components(links)
+    placed = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    placed = settled(_unresolved(placed.withColumn("component", F.coalesce("component", "id"))))
+    few = _plausible(_pairs(placed.where(F.col("size") <= JOINED), []), sketches, percent)
+    rest = settled(few.union(_plausible_in_blocks(placed.where(F.col("size") > JOINED), sketches, percent)).distinct())
+    if not rest.isEmpty():
+        groups = connected_components(links.union(_verified(rest, texts, size, percent)))
 
     members = indexed.where("n > 0").select("id", "n", "digest_a", "digest_b")
     named = heads.select("digest_a", "digest_b", "n", F.col("id").alias("node")).join(groups, "node", "left")
@@ -222,20 +246,60 @@ def _buckets(postings: DataFrame) -> DataFrame:
     return postings.join(shared, "key")
 
 
-def _pairs(entries: DataFrame, head, percent: int) -> DataFrame:
-    """Candidates among the entries of a key that lie in different components: each entry
-    with the key's ``head``, or all of them with each other when ``head`` is None."""
-    unresolved = entries.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    entries = entries.join(unresolved.select("key"), "key", "left_semi")
-    one = entries.select("key", F.struct("id", "n", "component").alias("p"))
-    if head is None:
-        other = one.withColumnRenamed("p", "q")
-    else:
-        other = one.groupBy("key").agg(head("p").alias("q"))
-    size_fits = (100 * F.least("p.n", "q.n") >= percent * F.greatest("p.n", "q.n")) & (F.col("p.component") != F.col("q.component"))
-    ordered = F.col("p.id") < F.col("q.id") if head is None else F.lit(True)
-    pairs = one.join(other, "key").where(size_fits & ordered)
-    return pairs.select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b"))
+def _unresolved(entries: DataFrame) -> DataFrame:
+    """Entries of the keys that lie in several components, with the key's ``size`` and its
+    largest component, ``main``."""
+    sizes = entries.groupBy("key", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("key").agg(
+        F.count("*").alias("components"), F.sum("n").alias("size"), F.max_by("component", F.struct("n", "component")).alias("main")
+    )
+    return entries.select("key", "id", "component").join(largest.where("components > 1").drop("components"), "key")
+
+
+def _plausible_in_blocks(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """What ``_pairs`` and ``_plausible`` give for keys with many entries. These are dealt into
+    blocks of about BLOCK entries, every two blocks meet in one task, and only the pairs
+    that sizes and sketches allow leave it."""
+    id_type = entries.schema["id"].dataType.simpleString()
+    blocks = F.ceil(F.col("size") / BLOCK).cast("long")
+    own = F.pmod(F.xxhash64("id"), blocks)
+    dealt = entries.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+
+    def meet(table: pa.Table) -> pa.Table:
+        n, own = table["n"].to_numpy(), table["own"].to_numpy()
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        component = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        sketch = np.array(table["sketch"].to_pylist(), dtype=np.int64).view(np.uint64)
+        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        a, b = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        for i in left:
+            j = right[component[right] != component[i]]
+            j = j[100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])]
+            differ = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64)
+            j = j[(100 + percent) * differ <= (100 - percent) * (n[i] + n[j])]
+            a.append(np.full(len(j), i))
+            b.append(j)
+        return pa.table({"a": table["id"].take(pa.array(np.concatenate(a))), "b": table["id"].take(pa.array(np.concatenate(b)))})
+
+    groups = dealt.join(sketches, "id").groupBy("key", "low", "high")
+    found = groups.applyInArrow(meet, f"a {id_type}, b {id_type}")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def _pairs(entries: DataFrame, heads: list) -> DataFrame:
+    """Candidates among the unresolved entries of a key that lie in different components: each
+    with the key's ``heads``, or all of them with each other when there are none."""
+    one = entries.select("key", F.struct("id", "component").alias("p"), "main")
+    other = one.select("key", F.col("p").alias("q"))
+    if not heads:
+        # Every such pair has an entry outside the key's largest component.
+        one = one.where("p.component != main")
+    if heads:
+        chosen = other.groupBy("key").agg(F.array(*(head("q") for head in heads)).alias("q"))
+        other = chosen.select("key", F.explode("q").alias("q"))
+    pairs = one.join(other, "key").where("p.component != q.component")
+    return pairs.select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b")).distinct()
 
 
 def near_duplicate_groups_job(spark: SparkSession, tables: str) -> DataFrame:
