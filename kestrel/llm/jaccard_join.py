@@ -37,6 +37,8 @@ CROWDED = 200
 #: Entries of one index key that meet in a join; those of longer keys meet in blocks.
 JOINED = 30
 BLOCK = 1000
+#: Ids that are sent to every task to pick their texts; for more, texts and ids are shuffled.
+BROADCAST_IDS = 1_000_000
 #: Bits of the parity sketch, in words of 64.
 SKETCH_WORDS = 16
 #: Shingles counted together in one task before the locally repeated ones are passed on.
@@ -179,6 +181,12 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(whole, f"id {id_type}, shingles array<long>")
 
 
+def _picked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with one of the distinct ``ids``."""
+    ids = settled(ids)
+    return texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi")
+
+
 def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The ``(a, b)`` pairs that sizes and sketches do not rule out."""
     for side in ("a", "b"):
@@ -192,7 +200,7 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``(a, b)`` pairs whose whole sets reach the threshold."""
     asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = settled(_sets(texts.join(asked, "id", "left_semi"), size))
+    sets = settled(_sets(_picked(texts, asked), size))
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
     pairs = pairs.withColumn("both", F.size(F.array_intersect("of_a", "of_b")))
@@ -215,11 +223,11 @@ def similar_groups(
     # Texts with equal sets link without a comparison; their smallest id stands for all.
     entries = indexed.where("n > 0").groupBy("digest_a", "digest_b", "n")
     heads = entries.agg(F.min("id").alias("id"), F.any_value("keys").alias("keys"))
-    buckets = _buckets(heads.select("id", F.explode("keys").alias("key")))
-    crowded = buckets.where((F.col("key") % 2 == 0) & (F.col("entries") > CROWDED)).select("id").distinct()
-    again = _indexed(texts.join(crowded, "id", "left_semi"), size, percent, None)
-    buckets = buckets.where((F.col("key") % 2 != 0) | (F.col("entries") <= CROWDED))
-    buckets = settled(buckets.union(_buckets(again.select("id", F.explode("keys").alias("key")))))
+    buckets = settled(_buckets(heads.select("id", F.explode("keys").alias("key"))))
+    full = (F.col("key") % 2 == 0) & (F.col("entries") > CROWDED)
+    again = _indexed(_picked(texts, buckets.where(full).select("id").distinct()), size, percent, None)
+    again = settled(again.select("id", F.explode("keys").alias("key")))
+    buckets = buckets.where(~full).union(_buckets(again))
     sketches = indexed.select("id", "n", "sketch")
 
     near = _pairs(_unresolved(buckets.withColumn("component", F.col("id"))), [F.min, F.max])
