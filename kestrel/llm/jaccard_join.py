@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
@@ -39,7 +39,7 @@ JOINED = 30
 BLOCK = 1000
 #: Ids that are sent to every task to pick their texts; for more, texts and ids are shuffled.
 BROADCAST_IDS = 1_000_000
-#: Bits of the parity sketch, in words of 64.
+#: Least size of a parity sketch, in words of 64 bits; larger sets have more.
 SKETCH_WORDS = 16
 #: Shingles counted together in one task before the locally repeated ones are passed on.
 COUNT_BLOCK = 1 << 22
@@ -98,9 +98,26 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray | None, percent: int)
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """One bit per hash class: whether the set has an odd number of shingles in it."""
-    bits = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
-    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+    """One bit per hash class: whether the set has an odd number of shingles in it. The
+    number of classes is a power of two that grows with the set; the halves of a sketch
+    combine by exclusive or into the sketch of half the size."""
+    bits = 64 * SKETCH_WORDS
+    while bits < len(shingles):
+        bits *= 2
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _sketches_differ(a: Column, b: Column) -> Column:
+    """Bits in which two sketches differ, at the size of the smaller one."""
+    half = lambda x: F.zip_with(
+        F.slice(x, F.lit(1), F.floor(F.size(x) / 2).cast("int")),
+        F.slice(x, F.floor(F.size(x) / 2).cast("int") + 1, F.size(x)),
+        lambda p, q: p.bitwiseXOR(q),
+    )
+    as_small = lambda x, other: F.when(F.size(x) > F.size(other), half(x)).otherwise(x)
+    bits = F.zip_with(as_small(a, b), as_small(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
 
 
 def _frequent_shingles(texts: DataFrame, size: int) -> np.ndarray:
@@ -191,9 +208,10 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
     """The ``(a, b)`` pairs that sizes and sketches do not rule out."""
     for side in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("id").alias(side), F.struct("n", "sketch").alias(f"of_{side}")), side)
-    differ = sum((F.bit_count(F.get("of_a.sketch", F.lit(i)).bitwiseXOR(F.get("of_b.sketch", F.lit(i)))) for i in range(SKETCH_WORDS)), F.lit(0))
     sizes = F.col("of_a.n") + F.col("of_b.n")
     fits = 100 * F.least("of_a.n", "of_b.n") >= percent * F.greatest("of_a.n", "of_b.n")
+    # Partners' sizes are so close that their sketches are at most one halving apart.
+    differ = F.when(fits, _sketches_differ(F.col("of_a.sketch"), F.col("of_b.sketch")))
     return pairs.where(fits & ((100 + percent) * differ <= (100 - percent) * sizes)).select("a", "b")
 
 
@@ -278,13 +296,24 @@ def _plausible_in_blocks(entries: DataFrame, sketches: DataFrame, percent: int)
         n, own = table["n"].to_numpy(), table["own"].to_numpy()
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
         component = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
-        sketch = np.array(table["sketch"].to_pylist(), dtype=np.int64).view(np.uint64)
+        sketches = [np.asarray(x, dtype=np.int64).view(np.uint64) for x in table["sketch"].to_numpy()]
+        words = np.array([len(x) for x in sketches])
+        folded = {}
+        for size in np.unique(words):
+            rows = np.zeros((len(words), size), dtype=np.uint64)
+            for i in np.flatnonzero((words == size) | (words == 2 * size)):
+                rows[i] = np.bitwise_xor.reduce(sketches[i].reshape(-1, size))
+            folded[size] = rows
         left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
         a, b = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         for i in left:
             j = right[component[right] != component[i]]
             j = j[100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])]
-            differ = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64)
+            differ = np.zeros(len(j), dtype=np.int64)
+            smaller = np.minimum(words[i], words[j])
+            for size in np.unique(smaller):
+                at = smaller == size
+                differ[at] = np.bitwise_count(folded[size][i] ^ folded[size][j[at]]).sum(axis=1, dtype=np.int64)
             j = j[(100 + percent) * differ <= (100 - percent) * (n[i] + n[j])]
             a.append(np.full(len(j), i))
             b.append(j)

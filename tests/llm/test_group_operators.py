@@ -57,6 +57,7 @@ def test_similar_groups_lose_no_link(spark, monkeypatch):
         monkeypatch.setattr(jaccard_join, "FREQUENT_LEAST", least)
         monkeypatch.setattr(jaccard_join, "CROWDED", 4 if least == 3 else 200)
         monkeypatch.setattr(jaccard_join, "JOINED", 3 if least == 3 else 30)
+        monkeypatch.setattr(jaccard_join, "SKETCH_WORDS", 1 if least == 3 else 16)
         texts = _near_copies(random.Random(seed))
         sets = [_shingles(t, size) for t in texts]
         pairs = [
