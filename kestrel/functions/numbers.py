@@ -19,8 +19,10 @@ def _col(c: Column | str) -> Column:
 
 
 def is_plain_decimal(text: Column | str) -> Column:
-    """True when ``text`` is a plain finite decimal number; false for null."""
-    return F.coalesce(_col(text).rlike(_DECIMAL), F.lit(False))
+    """True when ``text`` is a plain decimal number within the range of a double; false
+    for null and for digits so many that the number would be infinite."""
+    finite = F.abs(decimal_value(text)) < F.lit(float("inf"))
+    return F.coalesce(_col(text).rlike(_DECIMAL) & finite, F.lit(False))
 
 
 def parse_decimal(text: Column | str) -> Column:

@@ -97,11 +97,11 @@ def vector_kmeans_report(
             .agg(F.count(F.lit(1)).alias("n"), F.sum("_d").alias("_cost"))
             .collect()
         )
+        total = float(sum(r["_cost"] for r in per_cluster))
+        save_model(model, model_path, overwrite)
+        again = clustering_cost(vectors, ordered_centres(KMeansModel.load(model_path))).first()["cost"]
     finally:
         vectors.unpersist()
-    total = float(sum(r["_cost"] for r in per_cluster))
-    save_model(model, model_path, overwrite)
-    again = clustering_cost(points, ordered_centres(KMeansModel.load(model_path))).first()["cost"]
     if abs(again - total) > 1e-9 * max(1.0, abs(total)):
         raise RuntimeError(f"reloaded model cost {again} differs from {total}")
     sizes = {r["cluster"]: r["n"] for r in per_cluster}

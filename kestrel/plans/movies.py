@@ -116,7 +116,8 @@ def movie_genres(movies: DataFrame) -> DataFrame:
 
 def movie_rating_state(ratings: DataFrame) -> DataFrame:
     """Mergeable per-movie state (n, rating_sum) over valid rows, keyed by the id text."""
-    state = totals_by(valid_ratings(ratings), ["movie_id"], "rating", n="n", total="rating_sum")
+    valid = ratings.where(is_plain_decimal("rating")).select("movie_id", decimal_value("rating").alias("rating"))
+    state = totals_by(valid, ["movie_id"], "rating", n="n", total="rating_sum")
     return state.select("movie_id", F.col("n").cast("long").alias("n"), "rating_sum")
 
 

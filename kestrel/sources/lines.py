@@ -48,7 +48,8 @@ def parse_libsvm(lines: DataFrame, num_features: int) -> DataFrame:
     """
     text = F.regexp_replace("line", r"^\s+|\s+$", "")
     kept = lines.select("point_id", text.alias("_text")).where(F.col("_text") != "")
-    shape = f"^{_NUMBER}(?: [0-9]+:{_NUMBER})*$"
+    # The possessive repeat never goes back, so the stack doesn't grow with the line.
+    shape = f"^{_NUMBER}(?: [0-9]+:{_NUMBER})*+$"
     idx = F.regexp_extract_all("_text", F.lit(r" ([0-9]+):"), 1).cast("array<int>")
     vals = F.regexp_extract_all("_text", F.lit(f":({_NUMBER})"), 1).cast("array<double>")
     staged = kept.select(
@@ -62,11 +63,12 @@ def parse_libsvm(lines: DataFrame, num_features: int) -> DataFrame:
     in_range = (F.size("_idx") == 0) | ((F.array_min("_idx") >= 1) & (F.array_max("_idx") <= num_features))
     valid = staged.select("point_id", "_label", "_idx", "_vals", (F.col("_shape") & ascending & in_range).alias("_valid"))
     message = F.concat(F.lit("malformed LibSVM line "), F.col("point_id").cast("string"))
-    return valid.select(
+    # As a filter the check also runs for jobs that use nothing but the ids.
+    return valid.where(_checked(F.col("_valid"), F.lit(True), message)).select(
         "point_id",
-        _checked(F.col("_valid"), F.col("_label").cast("double"), message).alias("label"),
-        _checked(F.col("_valid"), F.transform("_idx", lambda i: i - 1), message).alias("indices"),
-        _checked(F.col("_valid"), F.col("_vals"), message).alias("values"),
+        F.col("_label").try_cast("double").alias("label"),
+        F.transform("_idx", lambda i: i - 1).alias("indices"),
+        F.col("_vals").alias("values"),
     )
 
 

@@ -9,13 +9,30 @@ from pyspark.sql.types import StructType
 BATCH_COLUMN = "batch_id"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def refuse_foreign_output(spark: SparkSession, checkpoint: str, *outputs: str) -> None:
+    """Fails when a new checkpoint is about to write to an output that already exists.
+
+    Batches are told apart by their number, and a new checkpoint counts from 0 again: its
+    batches would replace those of the earlier one, or be taken for repeats of them."""
+    fs, started = _file_system(spark, f"{checkpoint.rstrip('/')}/metadata")
+    if fs.exists(started):
+        return
+    for output in outputs:
+        fs, hpath = _file_system(spark, output)
+        if fs.exists(hpath):
+            raise ValueError(f"{output} was written with another checkpoint than {checkpoint}; use that one or a new output")
+
+
 def stream_source(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files under folder ``path`` as a stream. A single file is read by
     watching its folder for that file name only."""

@@ -21,7 +21,7 @@ from kestrel.functions import genre_items, tag_tokens
 from kestrel.plans.movies import invalid_ratings, movie_rating_state, valid_ratings
 from kestrel.session import work_path
 from kestrel.sources.tables import RATINGS_SCHEMA, TAG_LINES_SCHEMA, read_table, table_path
-from kestrel.streaming.common import BATCH_COLUMN, batch_path, run_to_end, stream_source
+from kestrel.streaming.common import BATCH_COLUMN, batch_path, refuse_foreign_output, run_to_end, stream_source
 from kestrel.streaming.state import TotalsStore
 
 Tables = str | Mapping[str, str]
@@ -45,6 +45,8 @@ def start_ratings_ingest(
     ``valid_path`` and invalid rows, unchanged, to ``quarantine_path``. Late rows
     are kept; nothing is dropped for lateness."""
 
+    refuse_foreign_output(spark, checkpoint, valid_path, quarantine_path)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Two filtered writes re-read the batch's files rather than caching the batch:
         # a Parquet re-read costs less than materialising a large batch in memory.
@@ -92,6 +94,7 @@ def start_genre_avg_rating(
     ``checkpoint`` and the store's record of applied batch ids make a restart resume
     without loss or double counting. ``read_genre_avg_rating`` reads the latest
     published version."""
+    refuse_foreign_output(spark, checkpoint, out_path)
     store = TotalsStore(spark, out_path, "genre")
     rows = movies.select("movie_id", genre_items("genres").alias("_items"))
 
@@ -135,6 +138,7 @@ def start_tag_token_counts(
     written under the batch id, so a batch costs its own vocabulary, not the whole
     table. ``read_tag_token_counts`` reduces the batches to the latest count per
     token."""
+    refuse_foreign_output(spark, checkpoint, out_path)
     lines = stream_source(spark, source, TAG_LINES_SCHEMA, max_files_per_trigger)
     counts = lines.select(F.explode(tag_tokens("line")).alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("n")

@@ -29,7 +29,7 @@ from kestrel.operators.relational import merge_totals
 from kestrel.plans.movies import movie_rating_state
 from kestrel.session import work_path
 from kestrel.sources.tables import RATINGS_SCHEMA, table_path
-from kestrel.streaming.common import run_to_end, stream_source
+from kestrel.streaming.common import refuse_foreign_output, run_to_end, stream_source
 
 COMMITS_DDL = "batch_id bigint, version bigint"
 
@@ -110,6 +110,7 @@ def start_rating_state_upsert(
     available input, or continuously with ``available_now=False``). Streaming
     progress and the store's commit log together make a restart resume without loss
     or double counting."""
+    refuse_foreign_output(spark, checkpoint, store_path)
     store = RatingStateStore(spark, store_path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:

@@ -26,11 +26,11 @@ def test_token_counts_from_text(spark, tmp_path, capsys):
 
 
 def test_kmeans_report_from_text(spark, tmp_path, capsys):
-    # made-up point lines: two tight groups
-    (tmp_path / "points.txt").write_text("0 0 0\n0.2 0.2 0.2 \n9 9 9\n9.2 9.2 9.2\n")
+    # point lines made up for this test: two pairs
+    (tmp_path / "points.txt").write_text("5 1 -2\n7 1 -2 \n-40 8 3\n-40 8 7\n")
     cli.main(["vector_kmeans_report", "--text", str(tmp_path / "points.txt"), "--output", str(tmp_path / "km"),
               "--model", str(tmp_path / "model")])
     report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
-    assert abs(report["cost"] - 0.12) < 1e-9
+    assert abs(report["cost"] - 10) < 1e-9
     sizes = [r["n"] for r in spark.read.parquet(str(tmp_path / "km")).orderBy("cluster").collect()]
     assert sizes == [2, 2]

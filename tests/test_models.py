@@ -16,21 +16,21 @@ from tests.oracle import assert_same, duck, sql_rows
 
 
 def test_kmeans_on_separated_groups(spark, tmp_path):
-    # made-up points: two tight groups of three
+    # points made up for this test: a pair along x, and a triangle far from it
     lines = spark.createDataFrame(
-        [(1, "0.0 0.0 0.0"), (2, "0.1 0.1 0.1"), (3, "0.2 0.2 0.2 "), (4, "9.0 9.0 9.0"), (5, "9.1 9.1 9.1"), (6, "9.2 9.2 9.2")],
+        [(1, "-4 2.5 1"), (2, "-2 2.5 1 "), (3, "30 -7 12"), (4, "33 -7 12"), (5, "30 -4 15")],
         "point_id long, line string",
     )
     points = C.vector_points_ingest(lines)
     report = C.vector_kmeans_report(points, str(tmp_path / "km"), seed=5)
     rows = [tuple(r) for r in report.rows.collect()]
     assert [r[0] for r in rows] == [0, 1]
-    assert rows[0][1:4] == pytest.approx((0.1, 0.1, 0.1))
-    assert rows[1][1:4] == pytest.approx((9.1, 9.1, 9.1))
-    assert [r[4] for r in rows] == [3, 3]
-    assert rows[0][5] == pytest.approx(0.12)
+    assert rows[0][1:4] == pytest.approx((-3, 2.5, 1))
+    assert rows[1][1:4] == pytest.approx((31, -6, 13))
+    assert [r[4] for r in rows] == [2, 3]
+    assert rows[0][5] == pytest.approx(2 + 6 + 6 + 6)
     assigned = {r["point_id"]: r["cluster"] for r in C.vector_kmeans_assign(points, str(tmp_path / "km")).collect()}
-    assert assigned == {1: 0, 2: 0, 3: 0, 4: 1, 5: 1, 6: 1}
+    assert assigned == {1: 0, 2: 0, 3: 1, 4: 1, 5: 1}
     with pytest.raises(Exception):
         C.vector_kmeans_report(points, str(tmp_path / "km"), overwrite=False)
 

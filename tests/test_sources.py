@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import types as T
 
 from kestrel.operators.relational import describe_columns
+from kestrel.plans.movies import movie_rating_state
 from kestrel.plans.ranges import doubled_range
+from kestrel.plans.sparse import sparse_points_split
 from kestrel.plans.tags import tag_token_counts
-from kestrel.sources.csv import read_csv_with_header
-from kestrel.sources.lines import read_libsvm_file, read_text_lines
+from kestrel.sources.csv import read_csv_with_header, read_ratings_csv
+from kestrel.sources.lines import parse_libsvm, read_libsvm_file, read_text_lines
 
 
 def test_doubled_range(spark):
@@ -48,3 +51,26 @@ def test_describe_columns(spark):
     rows = {r["column"]: tuple(r)[1:] for r in describe_columns(df, ["a", "b"]).collect()}
     assert rows["a"] == (2, 2.0, 2 ** 0.5, 1.0, 3.0)
     assert rows["b"] == (1, 2.0, None, 2.0, 2.0)
+
+
+def test_long_libsvm_lines_parse_and_malformed_ones_fail_the_split(spark):
+    # lines made up for this test
+    long = "1 " + " ".join(f"{i}:1" for i in range(1, 20_001))
+    lines = spark.createDataFrame([(1, long)], "point_id long, line string")
+    assert parse_libsvm(lines, 20_000).selectExpr("size(indices)").first()[0] == 20_000
+    broken = parse_libsvm(spark.createDataFrame([(2, "1 5:x")], "point_id long, line string"), 692)
+    with pytest.raises(Exception, match="malformed LibSVM line 2"):
+        sparse_points_split(broken).collect()
+
+
+def test_large_rating_files_are_split_and_feed_the_means(spark, tmp_path):
+    # ratings made up for this test; one has too many digits to be a finite number
+    (tmp_path / "r.csv").write_text("u,7,4.0,1\n" * 60_000 + f"u,7,{'9' * 400},1\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        ratings = read_ratings_csv(spark, str(tmp_path / "r.csv"))
+        assert ratings.rdd.getNumPartitions() > 3
+        assert [tuple(r) for r in movie_rating_state(ratings).collect()] == [("7", 60_000, 240_000.0)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -155,3 +155,20 @@ def test_continuous_genre_stream(spark, small, ratings_parts, tmp_path):
         query.stop()
     got = dict(rows_of(J.read_genre_avg_rating(spark, f"{out}/table")))
     assert got == dict(rows_of(M.genre_avg_rating_job(spark, small)))
+
+
+def test_a_new_checkpoint_cannot_write_over_earlier_output(spark, small, tmp_path):
+    movies = spark.read.parquet(f"{small}/movies.parquet")
+    ratings, tags = f"{small}/ratings.parquet", f"{small}/tag_lines.parquet"
+    starts = {
+        "ingest": lambda out, check: J.start_ratings_ingest(spark, ratings, out, f"{out}-quarantine", check),
+        "genres": lambda out, check: J.start_genre_avg_rating(spark, ratings, movies, out, check),
+        "tokens": lambda out, check: J.start_tag_token_counts(spark, tags, out, check),
+        "state": lambda out, check: start_rating_state_upsert(spark, ratings, out, check),
+    }
+    for name, start in starts.items():
+        out = str(tmp_path / name)
+        start(out, f"{out}-first")
+        start(out, f"{out}-first")
+        with pytest.raises(ValueError, match="another checkpoint"):
+            start(out, f"{out}-second")
