@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.session import DEFAULT_CONF, ensure_checkpoint_dir
 from kestrel.plans import advertising, bank, clusters, flowers, movies, sparse, survey, tags
-from kestrel.sources import read_table, write_table
+from kestrel.sources import table_path, read_table, write_table
 from kestrel.sources.lines import read_text_lines
 
 TableJob = Callable[[SparkSession, object], DataFrame]
@@ -103,6 +103,12 @@ def _rating_means(job):
     return run
 
 
+def _rating_reports(spark, tables, args) -> dict:
+    """Reads CSV files: --table movies=PATH --table ratings=PATH."""
+    movies.write_rating_reports(spark, table_path(tables, "movies"), table_path(tables, "ratings"), args.output)
+    return {}
+
+
 def _tag_token_counts(spark, tables, args) -> dict:
     lines = read_text_lines(spark, args.text) if args.text else read_table(spark, tables, "tag_lines")
     write_table(tags.tag_token_counts(lines), args.output, args.format)
@@ -154,6 +160,7 @@ RUNNERS = {
     "ratings_ingest": _ratings_ingest,
     "genre_avg_rating": _rating_means(movies.genre_avg_rating_job),
     "title_avg_rating": _rating_means(movies.title_avg_rating_job),
+    "rating_reports_from_csv": _rating_reports,
     "tag_token_counts": _tag_token_counts,
     "bank_contacts_ingest": _bank_ingest,
     "bank_naive_bayes_report": _bank_report,

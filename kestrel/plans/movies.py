@@ -35,7 +35,7 @@ from kestrel.operators.relational import (
 )
 from kestrel.session import work_path
 from kestrel.sources import read_table
-from kestrel.sources.csv import read_movies_csv, write_csv_records
+from kestrel.sources.csv import read_movies_csv, read_rating_records, write_csv_records
 
 Tables = str | Mapping[str, str]
 
@@ -381,3 +381,48 @@ TITLE_RATING_POSITIONS_SQL = rf"""
     SELECT row_number() OVER (ORDER BY avg_rating, title) - 1 AS idx, title, avg_rating
     FROM ({TITLE_AVG_RATING_SQL})
 """
+
+
+# --------------------------------------------------------------------------- reports from CSV files
+
+
+def rating_reports(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``(report, name, n_ratings, avg_rating)``: the mean rating of every title (report
+    'title') and of every genre (report 'genre'), with the ratings behind it."""
+    totals = {"title": title_rating_totals(movies, ratings), "genre": genre_rating_totals(movies, ratings)}
+    rows = [
+        df.select(F.lit(name).alias("report"), F.col(name).alias("name"), F.col("n").cast("long").alias("n_ratings"),
+                  (F.col("rating_sum") / F.col("n")).alias("avg_rating"))
+        for name, df in totals.items()
+    ]
+    return rows[0].unionByName(rows[1])
+
+
+def write_rating_reports(spark: SparkSession, movies_csv: str, ratings_csv: str, output: str) -> DataFrame:
+    """Reads headerless CSV files of movies and ratings and writes under ``output``: the
+    ``title`` report by ascending mean, the ``genre`` report, and the rating records without
+    a valid rating, unchanged, as text in ``quarantine``. Returns both reports as written."""
+    records = read_rating_records(spark, ratings_csv)
+    records.where(~is_plain_decimal("rating")).select("record").write.text(f"{output}/quarantine")
+    reports = rating_reports(read_movies_csv(spark, movies_csv), records)
+    by_mean = [F.col("avg_rating").asc(), F.col("name").asc()]
+    for name in ("title", "genre"):
+        reports.where(F.col("report") == name).orderBy(*by_mean).write.parquet(f"{output}/{name}")
+    return spark.read.parquet(f"{output}/title", f"{output}/genre")
+
+
+#: The same reports over the tables ``movies`` and ``ratings``.
+RATING_REPORTS_SQL = r"""
+WITH valid AS (
+  SELECT movie_id, TRY_CAST(trim(rating) AS DOUBLE) AS rating FROM ratings
+  WHERE regexp_full_match(rating, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+), state AS (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM valid GROUP BY movie_id),
+cut AS (
+  SELECT movie_id, CASE WHEN coalesce(genres, '') = '' THEN [''] ELSE string_split(regexp_replace(genres, '\|+$', ''), '|') END AS items, genres
+  FROM movies
+), genre AS (SELECT movie_id, unnest(items) AS name FROM cut WHERE NOT regexp_full_match(coalesce(genres, ''), '\|+'))
+SELECT 'title' AS report, title AS name, sum(n)::BIGINT AS n_ratings, sum(total) / sum(n) AS avg_rating
+FROM movies JOIN state USING (movie_id) GROUP BY title
+UNION ALL
+SELECT 'genre', name, sum(n)::BIGINT, sum(total) / sum(n) FROM genre JOIN state USING (movie_id) GROUP BY name
+"""

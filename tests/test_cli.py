@@ -34,3 +34,15 @@ def test_kmeans_report_from_text(spark, tmp_path, capsys):
     assert abs(report["cost"] - 10) < 1e-9
     sizes = [r["n"] for r in spark.read.parquet(str(tmp_path / "km")).orderBy("cluster").collect()]
     assert sizes == [2, 2]
+
+
+def test_rating_reports_from_csv_files(spark, tmp_path, capsys):
+    # records made up for this test
+    (tmp_path / "m.csv").write_text('1,"Tide, The (1990)",Drama|War\n2,Mist (1991),Drama\n')
+    (tmp_path / "r.csv").write_text("u,1,4.0,5\nv,1,3,6\nu,2,n/a,7\nw,2,1.5,8\n")
+    cli.main(["rating_reports_from_csv", "--table", f"movies={tmp_path}/m.csv", "--table", f"ratings={tmp_path}/r.csv",
+              "--output", str(tmp_path / "out")])
+    rows = lambda name: {(r["name"], r["n_ratings"], r["avg_rating"]) for r in spark.read.parquet(f"{tmp_path}/out/{name}").collect()}
+    assert rows("title") == {("Tide, The (1990)", 2, 3.5), ("Mist (1991)", 1, 1.5)}
+    assert rows("genre") == {("Drama", 3, 8.5 / 3), ("War", 2, 3.5)}
+    assert [r.value for r in spark.read.text(f"{tmp_path}/out/quarantine").collect()] == ["u,2,n/a,7"]
