@@ -2,9 +2,11 @@
 whether a respondent uses the method, tuned over depth by cross-validated ROC area.
 
 Usable rows have no null among ``age_band``, ``education`` and ``wants_more``. The
-label ``y`` is indexed by its text ('0', '1'), like the categories. The ROC area of
-a tree ranks rows by ``rawPrediction``, which for a tree is the class count of the
-row's leaf.
+label ``y`` is indexed by its text ('0', '1'), like the categories. Rows with the same
+categories are the same to a tree, so trees are fitted and measured on one weighted
+row per combination, however many responses there are. The ROC area of a tree ranks
+rows by ``rawPrediction``, which for a tree is the class count of the row's leaf; the
+report also gives the area by probability, the share of the class in the leaf.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.evaluation import confusion_matrix
 from kestrel.operators.features import assemble, fit_index, frequency_index, one_hot, transform_index
 from kestrel.operators.split import fold_number, with_test_flag
 from kestrel.sources import read_table
@@ -31,6 +32,7 @@ CATEGORIES = ["age_band", "education", "wants_more"]
 LABEL_TEXT = "y_text"
 INDEXED = CATEGORIES + [LABEL_TEXT]
 DEPTHS = [2, 3, 4, 5]
+FOLDS = 4
 
 
 def read_survey(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -63,9 +65,25 @@ def survey_one_hot_features(raw: DataFrame) -> DataFrame:
     return encode_survey(raw).select("response_id", vector_to_array("features").alias("features"), "label")
 
 
+def response_groups(encoded: DataFrame, seed: int = 1234, test_weight: float = 0.2) -> DataFrame:
+    """``(in_test, fold, features, label, weight)``: the number of encoded rows per side of
+    the split, fold, feature vector and label."""
+    dealt = with_test_flag(encoded, "response_id", test_weight, seed)
+    dealt = dealt.withColumn("fold", fold_number("response_id", FOLDS, seed))
+    return dealt.groupBy("in_test", "fold", "features", "label").agg(F.count("*").cast("double").alias("weight"))
+
+
 def tree_estimator(max_depth: int = 5, seed: int = 1234) -> DecisionTreeClassifier:
-    """Gini impurity, 32 bins, as Spark's defaults."""
-    return DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=max_depth, seed=seed)
+    """Gini impurity, 32 bins, as Spark's defaults; rows count by their ``weight``."""
+    return DecisionTreeClassifier(
+        featuresCol="features", labelCol="label", weightCol="weight", maxDepth=max_depth, seed=seed
+    )
+
+
+def roc_evaluator(ranked_by: str = "rawPrediction") -> BinaryClassificationEvaluator:
+    return BinaryClassificationEvaluator(
+        rawPredictionCol=ranked_by, labelCol="label", weightCol="weight", metricName="areaUnderROC", numBins=0
+    )
 
 
 def score_tree(model: DecisionTreeClassificationModel, df: DataFrame) -> DataFrame:
@@ -79,13 +97,14 @@ def score_tree(model: DecisionTreeClassificationModel, df: DataFrame) -> DataFra
         F.element_at(probs, -1).alias("p_positive"),
         F.col("prediction"),
         F.col("rawPrediction"),
+        F.col("probability"),
     )
 
 
 def survey_tree_fit(raw: DataFrame, max_depth: int = 5) -> DataFrame:
     """Tree of the given depth on all usable rows; per row the leaf counts and prediction."""
     encoded = encode_survey(raw)
-    model = tree_estimator(max_depth).fit(encoded)
+    model = tree_estimator(max_depth).fit(response_groups(encoded))
     return score_tree(model, encoded).select("response_id", "label", "leaf_counts", "p_positive", "prediction")
 
 
@@ -96,24 +115,22 @@ class DepthTuning:
     model: DecisionTreeClassificationModel
 
 
-def tune_depth(df: DataFrame, depths: Sequence[int] = DEPTHS, folds: int = 4, seed: int = 1234, parallelism: int = 4) -> DepthTuning:
-    """Mean held-out ROC area per depth over hash-assigned folds, then a refit of the
-    best depth on all of ``df``. The encoded rows are cached for the 4 x 4 + 1 fits."""
+def tune_depth(groups: DataFrame, depths: Sequence[int] = DEPTHS, seed: int = 1234, parallelism: int = 4) -> DepthTuning:
+    """Mean held-out ROC area per depth over the folds of ``response_groups``, then a refit
+    of the best depth on all of them."""
     est = tree_estimator(seed=seed)
     grid = ParamGridBuilder().addGrid(est.maxDepth, list(depths)).build()
-    data = df.withColumn("_fold", fold_number("response_id", folds, seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    search = CrossValidator(
+        estimator=est,
+        estimatorParamMaps=grid,
+        evaluator=roc_evaluator(),
+        foldCol="fold",
+        numFolds=FOLDS,
+        parallelism=parallelism,
+    )
+    data = groups.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cv = CrossValidator(
-            estimator=est,
-            estimatorParamMaps=grid,
-            evaluator=BinaryClassificationEvaluator(
-                rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
-            ),
-            foldCol="_fold",
-            numFolds=folds,
-            parallelism=parallelism,
-        )
-        fitted = cv.fit(data)
+        fitted = search.fit(data)
     finally:
         data.unpersist()
     scores = [(int(p[est.maxDepth]), float(m)) for p, m in zip(grid, fitted.avgMetrics)]
@@ -123,56 +140,46 @@ def tune_depth(df: DataFrame, depths: Sequence[int] = DEPTHS, folds: int = 4, se
 
 def survey_tree_depth_scores(raw: DataFrame) -> DataFrame:
     """One row per depth 2..5: mean 4-fold ROC area over all usable rows, and the winner."""
-    tuning = tune_depth(encode_survey(raw))
+    tuning = tune_depth(response_groups(encode_survey(raw)))
     rows = [(d, auc, d == tuning.best_depth) for d, auc in tuning.scores]
     return raw.sparkSession.createDataFrame(rows, "max_depth int, avg_auc double, is_best boolean")
 
 
 @dataclass
 class TreeReport:
+    """``areas`` holds the ROC areas by name, as in the columns of the report table."""
+
     confusion: DataFrame
     best_depth: int
-    train_auc: float
-    test_auc: float
-    scored: DataFrame
+    areas: dict[str, float]
 
 
 def survey_tree_report(raw: DataFrame, seed: int = 1234, test_weight: float = 0.2, tune_on: str = "train") -> TreeReport:
     """Encode, split 80/20, tune the depth (on the training part, or on all rows with
     ``tune_on='all'``), score both parts by ROC area, and count (label, prediction)
     pairs over all rows with the tuned tree."""
-    encoded = with_test_flag(encode_survey(raw), "response_id", test_weight, seed)
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+    groups = response_groups(encode_survey(raw), seed, test_weight).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tuning_rows = encoded if tune_on == "all" else encoded.where(~F.col("in_test"))
-        tuning = tune_depth(tuning_rows.drop("in_test"), seed=seed)
-        scored = score_tree(tuning.model, encoded)
-        evaluator = BinaryClassificationEvaluator(
-            rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
-        )
-        train_auc = evaluator.evaluate(scored.where(~F.col("in_test")))
-        test_auc = evaluator.evaluate(scored.where(F.col("in_test")))
-        table = confusion_matrix(scored, "label", "prediction").collect()
+        tuning = tune_depth(groups if tune_on == "all" else groups.where("NOT in_test"), seed=seed)
+        scored = score_tree(tuning.model, groups)
+        areas = {}
+        for part, rows in (("train", scored.where("NOT in_test")), ("test", scored.where("in_test"))):
+            areas[f"{part}_auc"] = float(roc_evaluator().evaluate(rows))
+            areas[f"{part}_auc_by_probability"] = float(roc_evaluator("probability").evaluate(rows))
+        table = scored.groupBy("label", "prediction").agg(F.sum("weight").cast("long").alias("n")).collect()
     finally:
-        encoded.unpersist()
-    spark = raw.sparkSession
+        groups.unpersist()
     rows = [(r["label"], r["prediction"], r["n"]) for r in table]
-    frame = spark.createDataFrame(rows, "label double, prediction double, n long")
-    return TreeReport(frame, tuning.best_depth, float(train_auc), float(test_auc), scored)
+    frame = raw.sparkSession.createDataFrame(rows, "label double, prediction double, n long")
+    return TreeReport(frame, tuning.best_depth, areas)
 
 
 def survey_tree_report_table(raw: DataFrame, seed: int = 1234) -> DataFrame:
     """The report as one table: the all-rows confusion counts beside the tuned depth
     and the ROC areas of the training and test parts."""
     report = survey_tree_report(raw, seed)
-    return report.confusion.select(
-        "label",
-        "prediction",
-        "n",
-        F.lit(report.best_depth).alias("best_depth"),
-        F.lit(report.train_auc).alias("train_auc"),
-        F.lit(report.test_auc).alias("test_auc"),
-    )
+    areas = [F.lit(area).alias(name) for name, area in report.areas.items()]
+    return report.confusion.select("label", "prediction", "n", F.lit(report.best_depth).alias("best_depth"), *areas)
 
 
 def survey_confusion_matrix(raw: DataFrame, seed: int = 1234) -> DataFrame:

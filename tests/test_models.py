@@ -141,6 +141,33 @@ def test_tree_recovers_a_planted_rule(spark):
     assert fitted.where(F.col("label") != F.col("prediction")).count() == 0
 
 
+def test_tree_on_weighted_groups_equals_tree_on_rows(spark, medium):
+    encoded = V.encode_survey(V.read_survey(spark, medium))
+    groups = V.response_groups(encoded)
+    # the same rows one by one, each with weight 1
+    rows = groups.withColumn("weight", F.explode(F.array_repeat(F.lit(1.0), F.col("weight").cast("int"))))
+    assert groups.count() < rows.count() == encoded.count()
+    by_group, by_row = V.tune_depth(groups), V.tune_depth(rows)
+    # the first line of a description names the fit
+    first, second = (t.model.toDebugString.split("\n", 1)[1] for t in (by_group, by_row))
+    assert first == second
+    assert [a for _, a in by_group.scores] == pytest.approx([a for _, a in by_row.scores])
+
+
+def test_report_areas_rank_each_part(spark, medium):
+    raw = V.read_survey(spark, medium)
+    report = V.survey_tree_report(raw)
+    groups = V.response_groups(V.encode_survey(raw))
+    model = V.tree_estimator(report.best_depth).fit(groups.where("NOT in_test"))
+    for part in ("train", "test"):
+        scored = V.score_tree(model, groups.where("in_test" if part == "test" else "NOT in_test")).collect()
+        for name, score in (("auc", lambda r: r["leaf_counts"][1]), ("auc_by_probability", lambda r: r["p_positive"])):
+            ones, zeros = [r for r in scored if r["label"] == 1], [r for r in scored if r["label"] == 0]
+            won = sum(a["weight"] * b["weight"] * ((score(a) > score(b)) + (score(a) == score(b)) / 2) for a in ones for b in zeros)
+            area = won / sum(r["weight"] for r in ones) / sum(r["weight"] for r in zeros)
+            assert report.areas[f"{part}_{name}"] == pytest.approx(area)
+
+
 def test_depth_scores_and_report(spark, medium):
     raw = V.read_survey(spark, medium)
     scores = V.survey_tree_depth_scores(raw).collect()
