@@ -1,11 +1,13 @@
 """Removal of lines or paragraphs that repeat across a corpus.
 
 Every unit of every text is normalised and hashed; digests are grouped over the whole
-corpus, the first occurrence stays, and all others are cut out of their texts."""
+corpus, the first occurrence stays, and all others are cut out of their texts. Units too
+short to be compared alone are compared in runs of adjacent ones."""
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,14 +20,53 @@ from kestrel.llm.tables import corpus_table, settled
 LINE, PARAGRAPH = "\n", "\n\n"
 
 
-def _units(text: str, separator: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """``(start, end, digest)`` of the units that are long enough to be compared."""
-    start = 0
+#: So many letters and digits count as a word, for scripts that put no space between words.
+WORD_LETTERS = 5
+#: Ideographs and kana, each of which counts as two letters.
+WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def _digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode(), digest_size=16).digest()
+
+
+def _runs(short: list[tuple], min_words: int) -> Iterator[list[tuple]]:
+    """From adjacent ``short`` units (start, end, text, words, letters), the shortest run from
+    each one on and the shortest up to each one that are long enough together. These cover
+    every passage that is long enough, wherever the short units around it begin and end."""
+    first = words = letters = 0
+    for last, unit in enumerate(short):
+        words, letters, before = words + unit[3], letters + unit[4], first
+        while words >= min_words or letters >= WORD_LETTERS * min_words:
+            yield short[first : last + 1]
+            words, letters, first = words - short[first][3], letters - short[first][4], first + 1
+        if first == before and first:
+            yield short[first - 1 : last + 1]
+
+
+def _units(text: str, separator: str, min_words: int) -> Iterator[tuple[int, int, list[dict] | None, bytes]]:
+    """``(start, end, parts, digest)`` of what is compared: units that are long enough, whose
+    ``parts`` are None, and runs of shorter ones with the places of their units."""
+
+    def joined(short: list[tuple]) -> Iterator[tuple[int, int, list[dict], bytes]]:
+        for run in _runs(short, min_words):
+            parts = [{"start": unit[0], "end": unit[1]} for unit in run]
+            yield run[0][0], run[-1][1], parts, _digest("\n".join(unit[2] for unit in run))
+
+    start, short = 0, []
     for unit in text.split(separator):
-        words = unit.lower().split()
-        if len(words) >= min_words:
-            yield start, start + len(unit), hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
-        start += len(unit) + len(separator)
+        words, end = unit.lower().split(), start + len(unit)
+        plain, letters = " ".join(words), 0
+        if len(words) < min_words:
+            letters = sum(map(str.isalnum, plain)) + (0 if plain.isascii() else len(WIDE.findall(plain)))
+        if len(words) >= min_words or letters >= WORD_LETTERS * min_words:
+            yield from joined(short)
+            short = []
+            yield start, end, None, _digest(plain)
+        elif words:
+            short.append((start, end, plain, len(words), letters))
+        start = end + len(separator)
+    yield from joined(short)
 
 
 def repeated_units(
@@ -36,25 +77,36 @@ def repeated_units(
     exclusive) and the ``first_id`` that keeps the content.
 
     Occurrences are ranked by id, then by position. Units are equal when they agree in
-    lower case with runs of white space as one space; units below ``min_words`` words are
-    never removed. Null texts and null ids take no part."""
+    lower case with runs of white space as one space. Units of at least ``min_words`` words, or
+    as many letters as such words have, are compared alone. Shorter ones are removed where a
+    run of them, with nothing but blank units between, repeats and is that long together.
+    Null texts and null ids take no part."""
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(row, *unit) for row, text in enumerate(batch.column(1)) for unit in _units(text.as_py(), separator, min_words)]
-            rows, starts, ends, digests = zip(*found) if found else ((), (), (), ())
+            rows, starts, ends, parts, digests = zip(*found) if found else ((), (), (), (), ())
             halves = np.frombuffer(b"".join(digests), dtype=np.int64)
             ids = batch.column(0).take(pa.array(rows, pa.int64()))
-            columns = [ids, pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), pa.array(halves[::2]), pa.array(halves[1::2])]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "start", "end", "a", "b"])
-
-    units = settled(texts.mapInArrow(hashed, f"id {id_type}, start long, end long, a long, b long"))
-    firsts = units.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first"))
-    later = units.join(firsts.where("n > 1"), ["a", "b"]).where(F.struct("id", "start") != F.col("first"))
-    cut = F.struct("start", "end", F.col("first.id").alias("first_id"))
-    return later.groupBy("id").agg(F.array_sort(F.collect_set(cut)).alias("removed"))
+            places = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+            columns = [ids, pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), pa.array(parts, places)]
+            columns += [pa.array(halves[::2]), pa.array(halves[1::2])]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "start", "end", "parts", "a", "b"])
+
+    schema = f"id {id_type}, start long, end long, parts array<struct<start: long, end: long>>, a long, b long"
+    units = settled(texts.mapInArrow(hashed, schema))
+    firsts = units.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.struct("id", "start", "end")).alias("first"))
+    later = units.join(firsts.where("n > 1"), ["a", "b"]).where("id != first.id OR start != first.start")
+    # A run that repeats within itself, like a column of zeros, must not take from its first occurrence.
+    later = later.where("parts IS NULL OR id != first.id OR start >= first.end")
+    parts = F.explode(F.coalesce("parts", F.array(F.struct("start", "end")))).alias("part")
+    cut = F.struct("part.start", "part.end", F.col("first.id").alias("first_id"))
+    found = later.select("id", "first", parts).groupBy("id").agg(F.array_sort(F.collect_set(cut)).alias("found"))
+    # A unit may be in several runs; the smallest first_id stands for them.
+    new = lambda x, i: ~F.get("found", i - 1)["start"].eqNullSafe(x["start"])
+    return found.select("id", F.filter("found", new).alias("removed"))
 
 
 def without_repeats(

@@ -63,6 +63,21 @@ def test_later_lines_go_and_offsets_name_them(spark):
     assert unit_dedup.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_passages_of_short_lines_and_unspaced_lines_repeat_too(spark):
+    verse = "Slow rain\nover the hill\n\nno bird\nsings\nat noon"
+    chinese = "山上的雨下得很慢没有一只鸟在中午唱歌"
+    zeros = "\n".join("0" * 8)
+    texts = [
+        f"Start\n{verse}\nend\n{chinese}", f"Other\nwords\n{verse}\nlast one", f"no bird\n{chinese}\nsings",
+        zeros, "Soup\nno bird",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in unit_dedup.without_repeats(docs).collect()}
+    assert [found[i].text for i in range(5)] == [texts[0], "Other\nwords\n\nlast one", "no bird\nsings", zeros, texts[4]]
+    lines = [texts[1][cut.start : cut.end] for cut in found[1].removed]
+    assert lines == [line for line in verse.split("\n") if line] and {cut.first_id for cut in found[1].removed} == {0}
+
+
 def _plain_hits(text, items):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     own, hit, names = words(text), set(), set()
