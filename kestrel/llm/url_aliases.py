@@ -22,6 +22,14 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.coalesce(host, F.lit("")), F.coalesce(F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def plain_addresses(pages: DataFrame) -> DataFrame:
+    """``(source, target)`` from each page's url to its plain form: https, without query,
+    fragment and slashes at the end. Addresses that differ only in these are so linked."""
+    host, path = host_and_path(F.col("url"))
+    plain = F.concat(F.lit("https://"), host, F.regexp_replace(path, "/+$", ""))
+    return pages.where(host != "").select(F.col("url").alias("source"), plain.alias("target"))
+
+
 def html_aliases(pages: DataFrame) -> DataFrame:
     """``(source, target)`` from each page (url, html) to the address that its canonical link
     or its refresh header names. Relative addresses are ignored."""

@@ -115,6 +115,16 @@ def test_decisions_reach_aliases_and_allow_goes_first(spark):
     assert (found[0].host, found[0].path, found[4].path, found[5].host) == ("www.bad.org", "/x", "", "")
 
 
+def test_decisions_reach_other_forms_of_an_address_only(spark):
+    urls = ["http://a.org/x/?q=1", "https://A.org/x#top", "https://a.org/y", "http://b.org/x", "no address", "nor this", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = spark.createDataFrame([("a.org", "/x/", "block")], "host string, path string, verdict string")
+    links = url_aliases.plain_addresses(pages)
+    assert {r.source for r in links.collect()} == set(urls[:4])
+    found = {r.page_id: r.verdict for r in url_aliases.url_verdicts(pages, rules, links).collect()}
+    assert [found[i] for i in range(7)] == ["block", "block"] + 5 * ["allow"]
+
+
 def test_canonical_links_are_read_from_pages(spark):
     html = '<head><link rel="canonical" href="https://a.org/1"><meta http-equiv="refresh" content="0; url=https://b.org/2"></head>'
     pages = spark.createDataFrame([("http://x.org", html), ("http://y.org", "<p>"), (None, html), ("http://z.org", None)], "url string, html string")
