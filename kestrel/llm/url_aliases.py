@@ -6,6 +6,9 @@ the others too; an explicit allow goes before a block."""
 
 from __future__ import annotations
 
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +33,29 @@ def plain_addresses(pages: DataFrame) -> DataFrame:
     return pages.where(host != "").select(F.col("url").alias("source"), plain.alias("target"))
 
 
+def _whole(base: str, target: str) -> str | None:
+    """The target as a whole address, seen from ``base``; None where it is malformed."""
+    try:
+        return target if "://" in target.split("?")[0] else urljoin(base, target)
+    except ValueError:
+        return None
+
+
 def html_aliases(pages: DataFrame) -> DataFrame:
     """``(source, target)`` from each page (url, html) to the address that its canonical link
-    or its refresh header names. Relative addresses are ignored."""
+    or its refresh header names. Relative addresses are resolved against the page's own."""
+
+    @F.arrow_udf("string")
+    def resolved(pages: pa.Array, targets: pa.Array) -> pa.Array:
+        return pa.array(map(_whole, pages.to_pylist(), targets.to_pylist()), pa.string())
+
     tag = F.regexp_extract("html", r"""(?i)<link\s[^>]*rel\s*=\s*["']?canonical["'\s>][^>]*>?""", 0)
     canonical = F.regexp_extract(tag, r"""(?i)href\s*=\s*["']?([^"'\s>]+)""", 1)
-    refresh = F.regexp_extract("html", r"""(?i)<meta\s[^>]*http-equiv\s*=\s*["']?refresh[^>]*url\s*=\s*["']?([^"'\s>]+)""", 1)
+    tag = F.regexp_extract("html", r"""(?i)<meta\s[^>]*http-equiv\s*=\s*["']?refresh["'\s/>][^>]*>?""", 0)
+    refresh = F.regexp_extract(tag, r"""(?i)content\s*=\s*["']?[^"'>]*?url\s*=\s*["']?([^"'\s>]+)""", 1)
     named = pages.select(F.col("url").alias("source"), F.explode(F.array(canonical, refresh)).alias("target"))
-    return named.where(F.col("source").isNotNull() & F.col("target").contains("://"))
+    named = named.where(F.col("source").isNotNull() & (F.col("target") != ""))
+    return named.withColumn("target", resolved("source", "target")).where(F.col("target").contains("://"))
 
 
 def fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

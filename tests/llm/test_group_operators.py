@@ -131,6 +131,16 @@ def test_canonical_links_are_read_from_pages(spark):
     assert {tuple(r) for r in url_aliases.html_aliases(pages).collect()} == {("http://x.org", "https://a.org/1"), ("http://x.org", "https://b.org/2")}
 
 
+def test_relative_links_and_either_order_of_refresh_attributes_are_read(spark):
+    page = "http://x.org/d/e?q"
+    links = ["/a", "//host.org/a", "f", "mailto:me", "http://[bad"]
+    htmls = [f'<link href="{link}" rel="canonical">' for link in links]
+    htmls += ['<meta content="5; URL=/moved" http-equiv="refresh">', "<meta http-equiv=refresh content='0;url=../up?url=z'>"]
+    found = url_aliases.html_aliases(spark.createDataFrame([(page, html) for html in htmls], "url string, html string"))
+    wanted = ["http://x.org/a", "http://host.org/a", "http://x.org/d/f", "http://[bad", "http://x.org/moved", "http://x.org/up?url=z"]
+    assert sorted(r.target for r in found.collect()) == sorted(wanted)
+
+
 def test_quality_scores_hold_for_texts_not_learnt_from(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("documents", "labels"))
     extra = spark.createDataFrame([(-1, None), (-2, "")], "doc_id long, text string")
