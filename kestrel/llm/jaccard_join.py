@@ -10,15 +10,15 @@ shingles are dealt by hash into a few more groups than partners can differ in, a
 group's content is one combination, so partners agree on a whole group. Every candidate
 is verified on the full sets.
 
-Large groups of near copies stay linear: entries of one index key are compared with two
-heads first, and only entries that are still in different components meet each other.
+Large groups of near copies stay linear: entries of one index key are compared with a few
+heads first, and only entries outside the key's largest component then meet the others.
 Before the full sets are fetched, a parity sketch of each set rules out most candidates:
 two sets differ in at least as many shingles as their sketches differ in bits."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +34,17 @@ FREQUENT_SHARE = 1 / 5000
 FREQUENT_LEAST = 20
 #: Index entries of one rare shingle beyond which its texts also index combinations.
 CROWDED = 200
-#: Entries of one index key that meet in a join; those of longer keys meet in blocks.
+#: Entries of one index key that meet in a join; those of longer keys meet in blocks: so many
+#: entries outside the key's main component with so many of any component.
 JOINED = 30
 BLOCK = 1000
+SLICE = 8000
 #: Ids that are sent to every task to pick their texts; for more, texts and ids are shuffled.
 BROADCAST_IDS = 1_000_000
 #: Least size of a parity sketch, in words of 64 bits; larger sets have more.
 SKETCH_WORDS = 16
 #: Shingles counted together in one task before the locally repeated ones are passed on.
-COUNT_BLOCK = 1 << 22
+COUNT_BLOCK = 1 << 21
 
 
 def size_classes(percent: int, upto: int) -> list[int]:
@@ -248,11 +250,16 @@ def similar_groups(
     buckets = buckets.where(~full).union(_buckets(again))
     sketches = indexed.select("id", "n", "sketch")
 
-    near = _pairs(_unresolved(buckets.withColumn("component", F.col("id"))), [F.min, F.max])
-    links = settled(_verified(settled(_plausible(near, sketches, percent)), texts, size, percent))
-    groups = connected_components(links)
-    placed = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    placed = settled(_unresolved(placed.withColumn("component", F.coalesce("component", "id"))))
+    placed = _unresolved(buckets.withColumn("component", F.col("id")))
+    links = texts.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    for chosen in ([F.min, F.max], [_drawn(1), _drawn(2), _drawn(3)]):
+        near = settled(_plausible(_pairs(placed, chosen), sketches, percent))
+        links = settled(links.union(_verified(near, texts, size, percent)))
+        groups = connected_components(links)
+        placed = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
+        placed = settled(_unresolved(placed.withColumn("component", F.coalesce("component", "id"))))
+        if placed.where(F.col("size") > JOINED).isEmpty():
+            break
     few = _plausible(_pairs(placed.where(F.col("size") <= JOINED), []), sketches, percent)
     rest = settled(few.union(_plausible_in_blocks(placed.where(F.col("size") > JOINED), sketches, percent)).distinct())
     if not rest.isEmpty():
@@ -266,6 +273,11 @@ def similar_groups(
     return joined.union(alone)
 
 
+def _drawn(number: int) -> Callable[[str], Column]:
+    """An aggregate that draws one entry of a key, another one for each ``number``."""
+    return lambda entry: F.min_by(entry, F.xxhash64(F.lit(number), F.col(entry)["id"]))
+
+
 def _buckets(postings: DataFrame) -> DataFrame:
     """Index entries of the keys that more than one text has, with their number."""
     shared = postings.groupBy("key").agg(F.count("*").alias("entries")).where("entries > 1")
@@ -273,28 +285,36 @@ def _buckets(postings: DataFrame) -> DataFrame:
 
 
 def _unresolved(entries: DataFrame) -> DataFrame:
-    """Entries of the keys that lie in several components, with the key's ``size`` and its
-    largest component, ``main``."""
+    """Entries of the keys that lie in several components, with the key's ``size``, its largest
+    component, ``main``, and the number of entries ``outside`` that one."""
     sizes = entries.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("key").agg(
-        F.count("*").alias("components"), F.sum("n").alias("size"), F.max_by("component", F.struct("n", "component")).alias("main")
+        F.count("*").alias("components"),
+        F.sum("n").alias("size"),
+        F.max_by("component", F.struct("n", "component")).alias("main"),
+        (F.sum("n") - F.max("n")).alias("outside"),
     )
     return entries.select("key", "id", "component").join(largest.where("components > 1").drop("components"), "key")
 
 
 def _plausible_in_blocks(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """What ``_pairs`` and ``_plausible`` give for keys with many entries. These are dealt into
-    blocks of about BLOCK entries, every two blocks meet in one task, and only the pairs
-    that sizes and sketches allow leave it."""
+    """What ``_pairs`` and ``_plausible`` give for keys with many entries. Every such pair has an
+    entry outside the key's largest component. These entries are dealt into blocks and all
+    entries into slices; each block meets each slice in one task, and only the pairs that
+    sizes and sketches allow leave it. With few entries outside, every entry is sent once."""
     id_type = entries.schema["id"].dataType.simpleString()
-    blocks = F.ceil(F.col("size") / BLOCK).cast("long")
-    own = F.pmod(F.xxhash64("id"), blocks)
-    dealt = entries.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    entries = entries.join(sketches, "id")
+    dealt = []
+    for outside in (True, False):
+        own, other = ("block", "slice") if outside else ("slice", "block")
+        parts = {"block": F.ceil(F.col("outside") / BLOCK).cast("long"), "slice": F.ceil(F.col("size") / SLICE).cast("long")}
+        rows = entries.where("component != main") if outside else entries
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), parts[own]))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), parts[other] - 1)))
+        dealt.append(rows.select("key", "block", "slice", F.lit(outside).alias("outside"), "id", "component", "n", "sketch"))
 
     def meet(table: pa.Table) -> pa.Table:
-        n, own = table["n"].to_numpy(), table["own"].to_numpy()
-        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        n, outside = table["n"].to_numpy(), table["outside"].to_numpy()
         component = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
         sketches = [np.asarray(x, dtype=np.int64).view(np.uint64) for x in table["sketch"].to_numpy()]
         words = np.array([len(x) for x in sketches])
@@ -304,7 +324,7 @@ def _plausible_in_blocks(entries: DataFrame, sketches: DataFrame, percent: int)
             for i in np.flatnonzero((words == size) | (words == 2 * size)):
                 rows[i] = np.bitwise_xor.reduce(sketches[i].reshape(-1, size))
             folded[size] = rows
-        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
         a, b = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         for i in left:
             j = right[component[right] != component[i]]
@@ -319,7 +339,7 @@ def _plausible_in_blocks(entries: DataFrame, sketches: DataFrame, percent: int)
             b.append(j)
         return pa.table({"a": table["id"].take(pa.array(np.concatenate(a))), "b": table["id"].take(pa.array(np.concatenate(b)))})
 
-    groups = dealt.join(sketches, "id").groupBy("key", "low", "high")
+    groups = dealt[0].union(dealt[1]).groupBy("key", "block", "slice")
     found = groups.applyInArrow(meet, f"a {id_type}, b {id_type}")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 

@@ -3,7 +3,7 @@
 A word is a run of bytes other than space and the control characters tab to carriage
 return, with A-Z lower-cased. Words are hashed to 64 bits by a polynomial over random
 byte codes; a shingle hash combines its words' hashes in order. All steps are NumPy
-operations over a slice of a few megabytes, however many texts it holds."""
+operations over a slice of half a megabyte, however many texts it holds."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _SPACES = [0x20, *range(0x09, 0x0E)]
 _BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -24,14 +24,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.blocks import SCHEMA, cut_in_blocks, extremes, joined_blocks
 from kestrel.llm.shingles import mixed, text_slices
-from kestrel.llm.tables import corpus_table, settled
+from kestrel.llm.tables import corpus_table, stored
 
 #: Suffixes that a task sorts into one run.
 RUN = 400_000
 #: Suffixes in one range of the merge, about, and the most ranges there may be.
 RANGE = 150_000
 MOST_RANGES = 100_000
+#: Anchors that a task compares at once, and those in one range of the exchange, about.
+ANCHORS = 3_000_000
+BUCKET = 3_000_000
+#: The bits of an anchor's hash that are compared; a chance match only adds work.
+HASH_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Occurrences of an anchor beyond which all its strings are sorted one by one.
 CROWDED = 5_000
 
@@ -236,16 +242,53 @@ def later_strings(shared: np.ndarray, before: np.ndarray, lead: np.ndarray, star
     return found
 
 
-def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
+    """``(anchor, id, place)`` of the anchors whose bytes occur in several documents.
+
+    A task passes each anchor on once, however many of its documents have it, in sorted
+    blocks for ranges of the hashes; so a very common anchor costs one entry for each task."""
+    names = ["bucket", "n", "block", "anchor", "id", "place"]
+
+    def emitted(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+        hashes, ids, places = map(np.concatenate, zip(*parts))
+        order = np.argsort(hashes, kind="stable")
+        hashes, ids, places = hashes[order], ids[order], places[order]
+        starts, least, most = extremes(hashes, ids)
+        common = least != most
+        here = [pa.array(column[common]) for column in (hashes.view(np.int64), ids, places)]
+        nothing = [pa.nulls(len(here[0]), kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+        yield pa.RecordBatch.from_arrays([*nothing, *here], names)
+        told, places = ~common, np.where(common, -1, places)
+        told[starts] = True
+        sent = cut_in_blocks(hashes[told], [ids[told], places[told]], buckets)
+        yield pa.RecordBatch.from_arrays([*sent, *[pa.nulls(len(sent[0]), pa.int64())] * 3], names)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
-            for first, _, data, begins in text_slices(batch.column(1)):
+            ids = batch.column("id").to_numpy()
+            for first, _, data, begins in text_slices(batch.column("text")):
                 places, _, _, hashes = anchors(data, begins, length)
-                rows = np.searchsorted(begins, places, side="right") - 1
-                columns = [pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(rows + first)), pa.array(places - begins[rows])]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "id", "place"])
+                if len(places):
+                    rows = np.searchsorted(begins, places, side="right") - 1
+                    parts.append((hashes & HASH_BITS, ids[rows + first], places - begins[rows]))
+                    held += len(places)
+                if held >= ANCHORS:
+                    yield from emitted(parts)
+                    parts, held = [], 0
+        if held:
+            yield from emitted(parts)
+
+    def compared(table: pa.Table) -> pa.Table:
+        hashes, ids, places = joined_blocks(table, 3)
+        _, least, most = extremes(hashes, ids)
+        found = (least != most) & (places >= 0)
+        return pa.table({"anchor": hashes[found].view(np.int64), "id": ids[found], "place": places[found]})
 
-    return texts.mapInArrow(chosen, "anchor long, id long, place long")
+    found = stored(texts.mapInArrow(blocks, f"{SCHEMA}, anchor long, id long, place long"), "anchors")
+    several = found.where("block IS NOT NULL").select("bucket", "n", "block").groupBy("bucket")
+    here = found.where("block IS NULL").select("anchor", "id", "place")
+    return here.union(several.applyInArrow(compared, "anchor long, id long, place long"))
 
 
 def _bounds(texts: DataFrame, shared: DataFrame, length: int) -> list[bytes]:
@@ -357,20 +400,26 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
     named = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), *names)
     named = named.where(F.col("id").isNotNull() & (F.octet_length("text") >= length))
     # Equal texts: the smallest id stands for all, the others go whole.
-    heads = named.groupBy("_a", "_b").agg(F.min("id").alias("id"))
-    compared = heads.groupBy("id").agg(F.min(F.struct("_a", "_b")).alias("name"))
-    heads = settled(heads.join(compared, "id").select("id", "_a", "_b", (F.struct("_a", "_b") == F.col("name")).alias("compared")))
-    texts = named.join(heads.where("compared"), ["id", "_a", "_b"], "left_semi").select("id", "text")
-
-    rows = _anchor_rows(texts, length)
-    seen = rows.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b"), (F.count("*") > CROWDED).alias("crowded"))
-    shared = settled(rows.join(seen.where("a < b"), "anchor").select("id", "place", "crowded"))
+    heads = named.groupBy("_a", "_b").agg(F.min("id").alias("id"), F.max(F.octet_length("text")).alias("bytes"))
+    heads = stored(heads, "texts")
+    compared = heads.groupBy("id").agg(F.min(F.struct("_a", "_b", "bytes")).alias("name")).select("id", "name.*")
+    texts = named.join(compared.select("id", "_a", "_b"), ["id", "_a", "_b"], "left_semi").select("id", "text")
+
+    n = compared.agg(F.sum("bytes")).first()[0] or 0
+    buckets = min(MOST_RANGES, 1 + 2 * n // (length - anchor_size(length)) // BUCKET)
+    shared = stored(_shared_anchors(texts, length, buckets), "shared-anchors")
+    crowded = shared.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor", F.lit(True).alias("crowded"))
+    shared = shared.join(stored(crowded, "crowded-anchors"), "anchor", "left")
+    shared = shared.select("id", "place", F.coalesce("crowded", F.lit(False)).alias("crowded"))
     bounds = _bounds(texts, shared, length)
     marks = shared.groupBy("id").agg(F.collect_list(F.col("place") * 2 + F.col("crowded").cast("long")).alias("anchors"))
-    runs = settled(_runs(texts.join(marks, "id"), length, bounds))
+    marks = compared.join(marks, "id").drop("bytes")
+    runs = stored(_runs(named.join(marks, ["id", "_a", "_b"]), length, bounds), "suffix-runs")
     later = runs.where("run IS NULL").select("id", "place", "later")
     later = later.union(_merged_runs(runs.where("run IS NOT NULL").select("range", "n", "size", "run"), length))
     later = later.groupBy("id").agg(F.collect_list(F.struct("place", "later")).alias("_later"))
+    later = compared.join(later, "id").select("id", "_a", "_b", "_later")
+    known = stored(heads.drop("bytes").join(later, ["id", "_a", "_b"], "left"), "repeated-strings")
 
     span = "array<struct<start: long, end: long>>"
 
@@ -393,11 +442,11 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
         return pa.StructArray.from_arrays([pa.array(spans, places), pa.array(kept, pa.binary())], ["removed", "kept"])
 
     rows = docs.drop("removed", "kept").select("*", F.col(id_col).cast("long").alias("_id"), *names)
-    joined = rows.join(heads.withColumnRenamed("id", "_id"), ["_id", "_a", "_b"], "left")
-    joined = joined.join(later.withColumnRenamed("id", "_id"), "_id", "left")
-    copy = F.col("_id").isNotNull() & (F.octet_length(text) >= length) & F.col("compared").isNull()
-    joined = joined.withColumn("_cut", cut(text, copy, F.when(F.col("compared"), F.col("_later"))))
-    return joined.select("*", "_cut.*").drop("_id", "_a", "_b", "compared", "_later", "_cut")
+    known = known.select(F.col("id").alias("_id"), "_a", "_b", "_later", F.lit(True).alias("_first"))
+    joined = rows.join(known, ["_id", "_a", "_b"], "left")
+    copy = F.col("_id").isNotNull() & (F.octet_length(text) >= length) & F.col("_first").isNull()
+    joined = joined.withColumn("_cut", cut(text, copy, F.col("_later")))
+    return joined.select("*", "_cut.*").drop("_id", "_a", "_b", "_first", "_later", "_cut")
 
 
 def without_repeated_strings_job(spark: SparkSession, tables: str) -> DataFrame:

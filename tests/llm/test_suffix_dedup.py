@@ -48,7 +48,7 @@ def corpus(seed):
 
 @pytest.mark.parametrize("length, crowded, run", [(50, 10_000, 400_000), (50, 5, 3_000), (24, 30, 2_000)])
 def test_spans_equal_a_plain_version(spark, monkeypatch, length, crowded, run):
-    for name, value in [("CROWDED", crowded), ("RUN", run), ("RANGE", 1_500)]:
+    for name, value in [("CROWDED", crowded), ("RUN", run), ("RANGE", 1_500), ("ANCHORS", run), ("BUCKET", 2_000)]:
         monkeypatch.setattr(suffix_dedup, name, value)
     rows = corpus(length + crowded)
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS id", "2 AS place", "3 AS kept")

@@ -78,6 +78,36 @@ def test_passages_of_short_lines_and_unspaced_lines_repeat_too(spark):
     assert lines == [line for line in verse.split("\n") if line] and {cut.first_id for cut in found[1].removed} == {0}
 
 
+def test_passages_that_begin_and_end_inside_lines_go(spark):
+    """Against a plain search for clauses in texts before, on made-up words."""
+    chance = random.Random(8)
+    word = lambda: "".join(chance.choice("abcdefghij") for _ in range(chance.randint(2, 8)))
+    clause = lambda: " ".join(word() for _ in range(chance.randint(3, 9))) + chance.choice([", ", ". ", ".\n", "; "])
+    text = lambda n: "".join(clause() for _ in range(n))
+    passages = [text(chance.randint(12, 20)) for _ in range(6)]
+    stock = "This short notice stands under many of the texts. "
+    docs, whole = [], []
+    for i in range(80):
+        passage = chance.choice(passages)
+        words = passage.split(" ")
+        part = " ".join(words[chance.randint(0, 5) : len(words) - chance.randint(0, 5)])
+        docs.append((i, text(3) + part + " " + text(2) + stock + text(1)))
+        whole.append(part)
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    found = {r.doc_id: r for r in unit_dedup.without_repeated_passages(table).collect()}
+    clauses = lambda t: [" ".join(c.split()) for c in re.split(unit_dedup.CLAUSE, t) if c.strip()]
+    seen = set()
+    for i, before in docs:
+        # The first and last clause of a passage may be cut, all others repeat.
+        inner = clauses(whole[i])[1:-1]
+        again = [c for c in inner if c in seen]
+        kept = clauses(found[i].text)
+        assert stock.strip() in kept and clauses(before)[:2] == kept[:2]
+        assert len(again) < len(inner) or not set(inner) & set(kept)
+        assert all(before[cut.start : cut.end].strip() in whole[i] and cut.first_id < i for cut in found[i].removed)
+        seen.update(inner)
+
+
 def _plain_hits(text, items):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     own, hit, names = words(text), set(), set()
