@@ -29,18 +29,21 @@ from kestrel.llm.shingles import mixed, text_slices
 from kestrel.llm.tables import corpus_table, stored
 
 #: Suffixes that a task sorts into one run.
-RUN = 400_000
+RUN = 200_000
 #: Suffixes in one range of the merge, about, and the most ranges there may be.
 RANGE = 150_000
 MOST_RANGES = 100_000
 #: Anchors that a task compares at once, and those in one range of the exchange, about.
-ANCHORS = 3_000_000
-BUCKET = 3_000_000
+ANCHORS = 1_000_000
+BUCKET = 2_000_000
 #: The bits of an anchor's hash that are compared; a chance match only adds work.
 HASH_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Occurrences of an anchor beyond which all its strings are sorted one by one.
 CROWDED = 5_000
 
+#: Texts whose names are sent to every task, to leave out their copies; more are joined.
+SENT_TEXTS = 1_000_000
+
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -348,8 +351,8 @@ def _runs(texts: DataFrame, length: int, bounds: list[bytes]) -> DataFrame:
                 at = asked.flatten().to_numpy()
                 kind[at // 2 + np.repeat(begins[:-1], asked.value_lengths().to_numpy())] = 1 + at % 2
                 chosen = np.flatnonzero(kind[places])
-                for cut in range(0, len(chosen), RUN // 8):
-                    some = chosen[cut : cut + RUN // 8]
+                for cut in range(0, len(chosen), RUN // 16):
+                    some = chosen[cut : cut + RUN // 16]
                     *columns, _, starts = suffixes_at(data, places[some], firsts[some], lasts[some], kind[places[some]] == 2, length)
                     rows = np.searchsorted(begins, starts, side="right") - 1
                     parts.append(Suffixes(*columns, ids[first + rows], starts - begins[rows]))
@@ -403,9 +406,11 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
     heads = named.groupBy("_a", "_b").agg(F.min("id").alias("id"), F.max(F.octet_length("text")).alias("bytes"))
     heads = stored(heads, "texts")
     compared = heads.groupBy("id").agg(F.min(F.struct("_a", "_b", "bytes")).alias("name")).select("id", "name.*")
-    texts = named.join(compared.select("id", "_a", "_b"), ["id", "_a", "_b"], "left_semi").select("id", "text")
+    n, rows = compared.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count("*")).first()
+    own = compared.select("id", "_a", "_b")
+    own = F.broadcast(own) if rows <= SENT_TEXTS else own
+    texts = named.join(own, ["id", "_a", "_b"], "left_semi").select("id", "text")
 
-    n = compared.agg(F.sum("bytes")).first()[0] or 0
     buckets = min(MOST_RANGES, 1 + 2 * n // (length - anchor_size(length)) // BUCKET)
     shared = stored(_shared_anchors(texts, length, buckets), "shared-anchors")
     crowded = shared.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor", F.lit(True).alias("crowded"))
