@@ -51,6 +51,33 @@ def approx_tag_distinct_tokens(lines: DataFrame, rsd: float = 0.01) -> DataFrame
     return tokens(lines).agg(F.approx_count_distinct("token", rsd).cast("double").alias("distinct_tokens"))
 
 
+def tag_associations(lines: DataFrame, percent: float = 1.0) -> DataFrame:
+    """Ordered pairs of tags that at least ``percent`` percent of the lines with a tag hold
+    together: ``(tag, other, n_both, confidence, lift)``.
+
+    Tags in fewer lines are dropped before any pair is made. At most 100 / ``percent`` times the
+    mean number of tags per line remain, so even a line with thousands of tags gives few
+    pairs, and lines with the same remaining tags are counted together."""
+    tags = F.array_distinct(F.array_remove(tag_tokens("line"), ""))
+    tagged = lines.select(tags.alias("tags")).where(F.size("tags") > 0)
+    total = tagged.agg(F.count("*")).scalar()
+    often = lambda n: 100 * F.col(n) >= percent * total
+    counts = count_by(tagged.select(F.explode("tags").alias("tag")), ["tag"]).where(often("n"))
+    kept = F.sort_array(F.array_intersect("tags", counts.agg(F.collect_list("tag")).scalar()))
+    sets = tagged.select(kept.alias("tags")).where(F.size("tags") > 1).groupBy("tags").agg(F.count("*").alias("n"))
+    pairs = sets.select("n", "tags", F.explode("tags").alias("tag")).select("n", "tag", F.explode("tags").alias("other"))
+    pairs = pairs.where("tag != other").groupBy("tag", "other").agg(F.sum("n").alias("n_both")).where(often("n_both"))
+    pairs = pairs.join(counts.withColumnRenamed("n", "n_tag"), "tag")
+    pairs = pairs.join(counts.select(F.col("tag").alias("other"), F.col("n").alias("n_other")), "other")
+    both = F.col("n_both").cast("double")
+    lift = both * total / (F.col("n_tag").cast("double") * F.col("n_other"))
+    return pairs.select("tag", "other", "n_both", (both / F.col("n_tag")).alias("confidence"), lift.alias("lift"))
+
+
+def tag_associations_job(spark: SparkSession, tables: Tables) -> DataFrame:
+    return tag_associations(read_tag_lines(spark, tables))
+
+
 def tag_line_tokens_job(spark: SparkSession, tables: Tables) -> DataFrame:
     return tag_line_tokens(read_tag_lines(spark, tables))
 
@@ -82,6 +109,17 @@ TAG_TOKEN_COUNTS_SQL = rf"""
     SELECT token, count(*) AS n FROM ({TAG_LINE_TOKENS_SQL}) GROUP BY token
 """
 
+TAG_ASSOCIATIONS_SQL = rf"""
+    WITH held AS MATERIALIZED (SELECT DISTINCT line_id, token AS tag FROM ({TAG_LINE_TOKENS_SQL}) WHERE token <> ''),
+    n AS (SELECT count(DISTINCT line_id) AS total FROM held),
+    counts AS (SELECT tag, count(*) AS n FROM held GROUP BY tag),
+    often AS (SELECT h.* FROM held h JOIN counts c USING (tag), n WHERE 100 * c.n >= n.total),
+    pairs AS (SELECT a.tag, b.tag AS other, count(*) AS n_both
+              FROM often a JOIN often b ON a.line_id = b.line_id AND a.tag <> b.tag GROUP BY ALL)
+    SELECT p.tag, p.other, p.n_both, p.n_both / a.n AS confidence, (p.n_both / a.n) / (b.n / n.total) AS lift
+    FROM pairs p JOIN counts a ON a.tag = p.tag JOIN counts b ON b.tag = p.other, n WHERE 100 * p.n_both >= n.total
+"""
+
 EXACT_TAG_DISTINCT_TOKENS_SQL = rf"""
     SELECT CAST(count(DISTINCT token) AS DOUBLE) AS distinct_tokens FROM ({TAG_LINE_TOKENS_SQL})
 """
