@@ -7,6 +7,7 @@
     python -m kestrel.cli tag_token_counts --text /data/tag_exports/ --output /out/token_counts
     python -m kestrel.cli vector_kmeans_report --text /data/points.txt --output /out/km --model /models/km
     python -m kestrel.cli bank_naive_bayes_report --tables /data --output /out/bank --model /models/bank
+    python -m kestrel.cli bank_saved_model_scores --csv /data/new.csv --output /out/new --model /models/bank
 
 Inputs are Parquet tables named after their role (``movies``, ``ratings``,
 ``tag_lines``, ``bank_contacts``, ``flower_measures``, ``ad_spend``,
@@ -25,10 +26,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.session import DEFAULT_CONF, ensure_checkpoint_dir
-from kestrel.plans import advertising, bank, clusters, flowers, movies, sparse, survey, tags
+from kestrel.plans import advertising, bank, clusters, flowers, movies, ratings, recommender, sparse, survey, tags
 from kestrel.sources import table_path, read_table, write_table
 from kestrel.sources.lines import read_text_lines
 
+#: Jobs that score CSV files with a saved model, see ``--model`` and ``--csv``.
+CSV_SCORERS = {"bank_saved_model_scores": bank.score_bank_csv, "flower_saved_model_scores": flowers.score_flower_csv}
+
 TableJob = Callable[[SparkSession, object], DataFrame]
 
 TABLE_JOBS: dict[str, TableJob] = {
@@ -45,6 +49,12 @@ TABLE_JOBS: dict[str, TableJob] = {
     "title_avg_rating": movies.title_avg_rating_job,
     "title_avg_rating_first_rows": movies.title_avg_rating_first_rows_job,
     "title_rating_positions": movies.title_rating_positions_job,
+    "ratings_latest": ratings.ratings_latest_job,
+    "genre_top_movies": ratings.genre_top_movies_job,
+    "genre_rating_trend": ratings.genre_rating_trend_job,
+    "rating_past_features": ratings.rating_past_features_job,
+    "movie_recommendations": recommender.movie_recommendations_job,
+    "tag_associations": tags.tag_associations_job,
     "tag_line_tokens": tags.tag_line_tokens_job,
     "tag_token_counts": tags.tag_token_counts_job,
     "approx_tag_distinct_tokens": tags.approx_tag_distinct_tokens_job,
@@ -123,18 +133,31 @@ def _bank_ingest(spark, tables, args) -> dict:
 
 
 def _bank_report(spark, tables, args) -> dict:
-    report = bank.bank_naive_bayes_report(read_table(spark, tables, "bank_contacts"), args.model, seed=args.seed)
+    raw = bank.read_bank_csv(spark, args.csv) if args.csv else read_table(spark, tables, "bank_contacts")
+    report = bank.bank_naive_bayes_report(raw, args.model, seed=args.seed)
     write_table(report.rows, args.output, args.format)
+    write_table(bank.bank_contacts_quarantine(raw), f"{args.output}_quarantine", args.format)
     return {"test_accuracy": report.accuracy, "model": report.model_path}
 
 
 def _flower_report(spark, tables, args) -> dict:
-    report = flowers.flower_naive_bayes_report(read_table(spark, tables, "flower_measures"), args.model, seed=args.seed)
+    raw = flowers.read_flowers_csv(spark, args.csv) if args.csv else read_table(spark, tables, "flower_measures")
+    report = flowers.flower_naive_bayes_report(raw, args.model, seed=args.seed)
     write_table(report.rows, args.output, args.format)
     write_table(report.summary, f"{args.output}_describe", args.format)
     return {"test_accuracy": report.accuracy, "model": report.model_path}
 
 
+def _recommender_test(spark, tables, args) -> dict:
+    write_table(recommender.movie_recommender_test_job(spark, tables), args.output, args.format)
+    return {"root_mean_squared_error": recommender.root_mean_squared_error(spark.read.format(args.format).load(args.output))}
+
+
+def _csv_scores(spark, tables, args) -> dict:
+    CSV_SCORERS[args.job](spark, args.model, args.csv, args.output)
+    return {}
+
+
 def _point_lines(spark, tables, args, table: str):
     """Point lines from text files (``--text``) or from the named lines table."""
     if args.text:
@@ -161,6 +184,8 @@ RUNNERS = {
     "genre_avg_rating": _rating_means(movies.genre_avg_rating_job),
     "title_avg_rating": _rating_means(movies.title_avg_rating_job),
     "rating_reports_from_csv": _rating_reports,
+    "movie_recommender_test": _recommender_test,
+    **dict.fromkeys(CSV_SCORERS, _csv_scores),
     "tag_token_counts": _tag_token_counts,
     "bank_contacts_ingest": _bank_ingest,
     "bank_naive_bayes_report": _bank_report,
@@ -185,6 +210,9 @@ def main(argv: list[str] | None = None) -> None:
         help="read lines from text files instead of a table (tag_token_counts, vector_kmeans_report, "
         "sparse_naive_bayes_report)",
     )
+    parser.add_argument(
+        "--csv", help="read CSV files with a header (bank and flower reports, and scores by a saved --model)"
+    )
     args = parser.parse_args(argv)
 
     overrides = dict(item.split("=", 1) for item in args.table)
@@ -194,8 +222,10 @@ def main(argv: list[str] | None = None) -> None:
         tables = {n: overrides.get(n, f"{(args.tables or '.').rstrip('/')}/{n}.parquet") for n in names}
     else:
         tables = args.tables
-    if tables is None and not args.text:
-        parser.error("give --tables or --table")
+    if tables is None and not args.text and not args.csv:
+        parser.error("give --tables, --table or --csv")
+    if args.job in CSV_SCORERS and not (args.model and args.csv):
+        parser.error("scores by a saved model need --model and --csv")
 
     spark = SparkSession.builder.appName(f"kestrel-{args.job}").getOrCreate()
     for key, value in DEFAULT_CONF.items():

@@ -39,6 +39,16 @@ def frequency_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select("column", "value", F.col("idx").cast("double").alias("idx"), F.col("n").cast("long").alias("n"))
 
 
+def with_frequency_index(df: DataFrame, index: DataFrame, columns: Sequence[str], suffix: str = "_idx") -> DataFrame:
+    """Adds ``<column>_idx`` from an index table (see ``frequency_index``); null for a null or a value
+    that the table lacks. The table is joined column by column, so a column with very many
+    values needs no list on any single machine."""
+    for c in columns:
+        known = index.where(F.col("column") == c).select(F.col("value").alias("_value"), F.col("idx").alias(c + suffix))
+        df = df.join(known, F.col(c).cast("string") == F.col("_value"), "left").drop("_value")
+    return df
+
+
 @dataclass
 class FittedIndex:
     """A value-to-index mapping fitted by ``StringIndexer`` on the executors."""

@@ -4,12 +4,13 @@ A row's side is decided by a hash of (seed, key), mapped to a uniform number in
 [0, 1). The decision is independent per key, needs no shuffle, and gives the same
 assignment however the table is partitioned or re-read, unlike ``randomSplit``,
 whose result depends on partition layout and row order. Rows that repeat a key
-(exact copies of one record) fall on the same side.
+(exact copies of one record) fall on the same side, except with
+``with_test_flag_per_row``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _TWO_POW_53 = float(2**53)
@@ -31,6 +32,13 @@ def with_test_flag(df: DataFrame, key: str, test_weight: float, seed: int, out:
     return df.withColumn(out, test_flag(key, test_weight, seed))
 
 
+def with_test_flag_per_row(df: DataFrame, key: str, test_weight: float, seed: int, out: str = "in_test") -> DataFrame:
+    """Like ``with_test_flag``, but copies of a row with the same key are assigned independently:
+    each copy's number is part of the hash."""
+    numbered = df.withColumn("_copy", F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))))
+    return numbered.withColumn(out, test_flag(F.struct(key, "_copy"), test_weight, seed)).drop("_copy")
+
+
 def train_test_split(df: DataFrame, key: str, test_weight: float, seed: int) -> tuple[DataFrame, DataFrame]:
     """Disjoint (train, test) parts whose union is ``df``."""
     flag = test_flag(key, test_weight, seed)

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from kestrel.operators.evaluation import accuracy, confusion_matrix
 from kestrel.operators.features import assemble, fit_index, frequency_index, transform_index
 from kestrel.operators.relational import describe_columns
-from kestrel.operators.naive_bayes import NaiveBayesFit, fit_naive_bayes
-from kestrel.operators.split import with_test_flag
+from kestrel.operators.naive_bayes import NaiveBayesFit, NamedNaiveBayes, fit_naive_bayes
+from kestrel.operators.split import with_test_flag_per_row
 from kestrel.session import work_path
-from kestrel.sources import read_table
+from kestrel.sources import read_table, write_table
+from kestrel.sources.csv import read_csv_with_header
 from kestrel.sources.tables import FLOWER_MEASURE_COLUMNS as MEASURES
 
 Tables = str | Mapping[str, str]
@@ -91,6 +92,41 @@ def flower_confusion_matrix(raw: DataFrame) -> DataFrame:
     return confusion_matrix(flower_naive_bayes_scores(raw), "species", "predicted")
 
 
+def _save_model(fit: NaiveBayesFit, names: list[str], path: str, spark: SparkSession) -> None:
+    """The Spark ML model in ``path``, with its species names in ``path``/model."""
+    fit.save(path, overwrite=True)
+    NamedNaiveBayes.of(fit, names, MEASURES).save(spark, f"{path}/model")
+
+
+def save_flower_model(raw: DataFrame, path: str) -> None:
+    """Fits naive Bayes on all usable rows and saves it with the species names."""
+    enc = encode_flowers(raw)
+    fit = fit_naive_bayes(enc.rows, labels=_all_labels(enc))
+    _save_model(fit, enc.names, path, raw.sparkSession)
+
+
+def read_flowers_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Flowers from CSV files with a header, typed by what the files hold; a measure that is
+    no number counts as missing."""
+    raw = read_csv_with_header(spark, path, infer_types=True)
+    measures = [F.col(c).try_cast("double").alias(c) for c in MEASURES]
+    return raw.select(F.col("sample_id").cast("long").alias("sample_id"), *measures, F.col("species").cast("string").alias("species"))
+
+
+def score_with_saved_flower_model(raw: DataFrame, model_path: str) -> DataFrame:
+    """``(sample_id, species, predicted, probability)`` for every row with all four measures,
+    whether or not its species is known."""
+    model = NamedNaiveBayes.load(raw.sparkSession, f"{model_path}/model")
+    scored = model.score(raw.dropna(subset=MEASURES), {c: F.col(c) for c in MEASURES})
+    return scored.select("sample_id", "species", "predicted", F.array_max("probabilities").alias("probability"))
+
+
+def score_flower_csv(spark: SparkSession, model_path: str, input_path: str, output_path: str) -> DataFrame:
+    """Names the species of the flowers in CSV files with a saved model and writes the result."""
+    write_table(score_with_saved_flower_model(read_flowers_csv(spark, input_path), model_path), output_path)
+    return spark.read.parquet(output_path)
+
+
 @dataclass
 class FlowerReport:
     rows: DataFrame
@@ -105,11 +141,11 @@ def flower_naive_bayes_report(raw: DataFrame, model_path: str, seed: int = 1234,
     model (overwriting) and measure test accuracy."""
     summary = flower_describe(raw)
     enc = encode_flowers(raw)
-    flagged = with_test_flag(enc.rows, "sample_id", test_weight, seed)
+    flagged = with_test_flag_per_row(enc.rows, "sample_id", test_weight, seed)
     cached = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit = fit_naive_bayes(cached.where(~F.col("in_test")))
-        fit.save(model_path, overwrite=True)
+        _save_model(fit, enc.names, model_path, raw.sparkSession)
         acc = accuracy(fit.score(cached.where(F.col("in_test")))).first()["accuracy"]
     finally:
         cached.unpersist()
