@@ -17,15 +17,19 @@ def _transposed(column: np.ndarray) -> bytes:
     return column.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
+def block_of(hashes: np.ndarray, others: list[np.ndarray]) -> bytes:
+    """Sorted 64-bit ``hashes`` and further columns of whole numbers."""
+    columns = [np.diff(hashes, prepend=np.uint64(0)), *(other.astype(np.int64) for other in others)]
+    return pa.compress(b"".join(map(_transposed, columns)), codec="zstd", asbytes=True)
+
+
 def cut_in_blocks(hashes: np.ndarray, others: list[np.ndarray], buckets: int) -> list[pa.Array]:
-    """Columns ``bucket``, ``n`` and ``block`` for sorted 64-bit ``hashes`` with ``others``, further
-    columns of whole numbers."""
+    """Columns ``bucket``, ``n`` and ``block``, with one block for each range of the hashes."""
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
     rows = []
     for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        columns = [np.diff(hashes[start:end], prepend=np.uint64(0)), *(other[start:end].astype(np.int64) for other in others)]
-        rows.append((bucket[start], end - start, pa.compress(b"".join(map(_transposed, columns)), codec="zstd", asbytes=True)))
+        rows.append((bucket[start], end - start, block_of(hashes[start:end], [other[start:end] for other in others])))
     return [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))]
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.blocks import SCHEMA, cut_in_blocks, extremes, joined_blocks
+from kestrel.llm.blocks import SCHEMA, block_of, cut_in_blocks, extremes, joined_blocks
 from kestrel.llm.shingles import mixed, text_slices
 from kestrel.llm.tables import corpus_table, stored
 
@@ -34,8 +34,8 @@ RUN = 200_000
 RANGE = 150_000
 MOST_RANGES = 100_000
 #: Anchors that a task compares at once, and those in one range of the exchange, about.
-ANCHORS = 1_000_000
-BUCKET = 2_000_000
+ANCHORS = 500_000
+BUCKET = 500_000
 #: The bits of an anchor's hash that are compared; a chance match only adds work.
 HASH_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 #: Occurrences of an anchor beyond which all its strings are sorted one by one.
@@ -249,8 +249,10 @@ def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """``(anchor, id, place)`` of the anchors whose bytes occur in several documents.
 
     A task passes each anchor on once, however many of its documents have it, in sorted
-    blocks for ranges of the hashes; so a very common anchor costs one entry for each task."""
-    names = ["bucket", "n", "block", "anchor", "id", "place"]
+    blocks for ranges of the hashes; so a very common anchor costs one entry for each task.
+    What several documents of one task share needs no comparison and is spread over buckets
+    with negative numbers."""
+    names = ["bucket", "n", "block"]
 
     def emitted(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
         hashes, ids, places = map(np.concatenate, zip(*parts))
@@ -258,13 +260,14 @@ def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         hashes, ids, places = hashes[order], ids[order], places[order]
         starts, least, most = extremes(hashes, ids)
         common = least != most
-        here = [pa.array(column[common]) for column in (hashes.view(np.int64), ids, places)]
-        nothing = [pa.nulls(len(here[0]), kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
-        yield pa.RecordBatch.from_arrays([*nothing, *here], names)
+        if common.any():
+            block = block_of(hashes[common], [ids[common], places[common]])
+            row = (-1 - int(hashes[-1]) % buckets, int(common.sum()), block)
+            yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], names)
         told, places = ~common, np.where(common, -1, places)
         told[starts] = True
         sent = cut_in_blocks(hashes[told], [ids[told], places[told]], buckets)
-        yield pa.RecordBatch.from_arrays([*sent, *[pa.nulls(len(sent[0]), pa.int64())] * 3], names)
+        yield pa.RecordBatch.from_arrays(sent, names)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -285,13 +288,11 @@ def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     def compared(table: pa.Table) -> pa.Table:
         hashes, ids, places = joined_blocks(table, 3)
         _, least, most = extremes(hashes, ids)
-        found = (least != most) & (places >= 0)
+        found = ((least != most) & (places >= 0)) | (table["bucket"][0].as_py() < 0)
         return pa.table({"anchor": hashes[found].view(np.int64), "id": ids[found], "place": places[found]})
 
-    found = stored(texts.mapInArrow(blocks, f"{SCHEMA}, anchor long, id long, place long"), "anchors")
-    several = found.where("block IS NOT NULL").select("bucket", "n", "block").groupBy("bucket")
-    here = found.where("block IS NULL").select("anchor", "id", "place")
-    return here.union(several.applyInArrow(compared, "anchor long, id long, place long"))
+    found = texts.mapInArrow(blocks, SCHEMA).groupBy("bucket")
+    return found.applyInArrow(compared, "anchor long, id long, place long")
 
 
 def _bounds(texts: DataFrame, shared: DataFrame, length: int) -> list[bytes]:
