@@ -31,8 +31,10 @@ _SPLIT = regex.compile(SPLIT_PATTERN)
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
-#: Encoded words that a task keeps before it starts afresh; a bound on memory only.
-PIECES_KEPT = 500_000
+#: Bytes of memory, about, that a task keeps of words and their ids between texts.
+BYTES_KEPT = 64 << 20
+#: Checked pairs of tokens that it keeps.
+PAIRS_KEPT = 500_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -72,7 +74,7 @@ class Vocabulary:
         pair = left, right
         answer = self.pairs.get(pair)
         if answer is None:
-            if len(self.pairs) > PIECES_KEPT:
+            if len(self.pairs) > PAIRS_KEPT:
                 self.pairs.clear()
             answer = self.pairs[pair] = merged(left + right, self.ranks) == ([left, right] if left else [right])
         return answer
@@ -147,7 +149,7 @@ class PieceEncoder:
     word with the white space before it has the same tokens wherever it stands."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.vocabulary, self.known = Vocabulary(ranks), {}
+        self.vocabulary, self.known, self.held = Vocabulary(ranks), {}, 0
 
     def _learn(self, words: set[str]) -> None:
         """Encodes new words in byte order, so that each match of the split pattern needs
@@ -166,13 +168,16 @@ class PieceEncoder:
             prefixes.append(data[shared:])
             packed[piece] = b"".join([self.vocabulary.packed[token] for token in prefixes.tokens()])
         for word, pieces in split.items():
-            self.known[word] = packed[pieces[0]] if len(pieces) == 1 else b"".join([packed[x] for x in pieces])
+            self.known[word] = ids = packed[pieces[0]] if len(pieces) == 1 else b"".join([packed[x] for x in pieces])
+            # A word of a script without spaces may be a whole passage.
+            self.held += 200 + 4 * len(word) + len(ids)
 
     def packed(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, four bytes each, lowest byte first."""
         words = [_WORDS.findall(text) for text in texts]
-        if len(self.known) > PIECES_KEPT:
+        if self.held > BYTES_KEPT:
             self.known.clear()
+            self.held = 0
         self._learn(set().union(*words) - self.known.keys())
         return [b"".join([self.known[word] for word in row]) for row in words]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.tables import corpus_table, settled
 
-#: Turns that are hashed and rendered together in one task.
+#: Turn numbers that are hashed together in one task.
 PART_TURNS = 4096
 
 
@@ -51,13 +51,12 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def rendered(turns: DataFrame) -> DataFrame:
-    """``(conv_id, part, n_turns, chat)``: conversations in a plain chat format, a header with
-    the role and then the text of each turn. A conversation is one row, and only one with
-    turn numbers of PART_TURNS and more has further parts. A null role is ``unknown``, and
-    a null text is empty."""
+    """``(conv_id, n_turns, chat)``: each conversation in a plain chat format, a header with the
+    role and then the text of each turn, in the order of the turn numbers, which may have
+    gaps. A null role is ``unknown``, and a null text is empty."""
     line = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("\n"))
     ordered = F.array_sort(F.collect_list(F.struct("turn", line.alias("line"))))
-    return turns.groupBy("conv_id", "part").agg(
+    return turns.groupBy("conv_id").agg(
         F.count("*").alias("n_turns"), F.array_join(F.transform(ordered, lambda x: x["line"]), "").alias("chat")
     )
 

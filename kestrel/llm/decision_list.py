@@ -130,14 +130,15 @@ def learn_rules(labelled: DataFrame, most: int = 8, conditions: int = 4, cuts: i
 
     ``cuts`` quantiles per ratio are tried as thresholds. Learning ends after ``most``
     rules, or when the next one would be right in less than ``precision`` of the texts it
-    covers in the pruning part. Two thirds of the rows grow rules and one third prunes."""
+    covers in the pruning part. Two thirds of the rows grow rules and one third prunes.
+    Where a label is missing, as in an empty table, there are no rules."""
     names = list(RATIOS)
     shares = [(i + 1) / (cuts + 1) for i in range(cuts)]
     rows = labelled.where("label IN (0, 1)")
     # Quantiles of each label by itself, since the rejected class may be a small one.
     found = rows.groupBy("label").agg(*(F.percentile_approx(_ratio(n), shares, 1000).alias(n) for n in names)).collect()
     if len(found) < 2:
-        raise ValueError("both labels, 0 and 1, are needed to learn rules")
+        return []
     edges = {n: sorted({x for row in found for x in row[n]}) for n in names}
     step = lambda n: F.size(F.filter(F.array(*map(F.lit, edges[n])), lambda edge: edge <= _ratio(n)))
     grows = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(3)) < 2

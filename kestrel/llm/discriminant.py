@@ -123,13 +123,16 @@ class QualityModel:
 def fit_quality(measured: DataFrame, to_pooled: float = 0.1, to_sphere: float = 0.02) -> QualityModel:
     """Fits both densities to rows ``(x, label)``, label 1 for accepted and 0 for rejected;
     others are ignored. One aggregation gathers the moments of all rows. ``to_pooled`` and
-    ``to_sphere`` are the shares of the pooled covariance and of a sphere of equal trace."""
+    ``to_sphere`` are the shares of the pooled covariance and of a sphere of equal trace.
+    Where a label is missing, as in an empty table, there is nothing to tell apart: every
+    text then scores 0.5, which counts as accepted."""
     d = range(len(FEATURES))
     x = [F.col("x")[i] for i in d]
     moments = [F.sum(x[i]) for i in d] + [F.sum(x[i] * x[j]) for i in d for j in d if i <= j]
     found = measured.where("label IN (0, 1)").groupBy("label").agg(F.count("*"), *moments).collect()
     if len(found) < 2:
-        raise ValueError("both labels, 0 and 1, are needed to fit the quality model")
+        even = Density(np.zeros(len(FEATURES)), np.eye(len(FEATURES)), 0.0)
+        return QualityModel(np.ones(len(FEATURES)), even, even)
     upper, classes = np.triu_indices(len(FEATURES)), {}
     for label, n, *sums in found:
         mean, second = np.array(sums[: len(FEATURES)]) / n, np.zeros((len(FEATURES),) * 2)

@@ -63,8 +63,10 @@ def fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     its host or a subdomain of it, with a path that starts with the rule's. The longest
     rule wins, and of equally long ones the one with the longer host."""
     host, path = host_and_path(F.col("url"))
-    labels = F.split("host", r"\.")
-    above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    # Only parents with as many labels as a rule has; a host may have thousands.
+    depths = [row[0] for row in rules.select(F.size(F.split("host", r"\."))).distinct().collect()]
+    above = F.filter(F.array(*(F.substring_index("host", ".", -n) for n in depths)), lambda host: host != "")
+    above = F.array_distinct(above)
     domains = addresses.select("url", host.alias("host"), path.alias("url_path")).select("url", "url_path", F.explode(above).alias("host"))
     fits = domains.join(rules, "host").where(F.expr("startswith(url_path, path)"))
     rule = F.concat("host", "path")
