@@ -311,11 +311,12 @@ def _bounds(texts: DataFrame, shared: DataFrame, length: int) -> list[bytes]:
 
 
 def _runs(texts: DataFrame, length: int, bounds: list[bytes]) -> DataFrame:
-    """Sorted runs cut at ``bounds`` (``range``, ``n``, ``size``, ``run``), and rows with the strings
-    that are later ones already within their run (``id``, ``place``, ``later``). ``texts`` have the
-    places of their shared anchors, twice the place plus one for crowded ones."""
+    """Sorted runs cut at ``bounds`` (``range``, ``n``, ``size``, ``run``). Blocks with a negative
+    ``range`` hold what is known within a run already: strings that a smaller id has there.
+    ``texts`` have the places of their shared anchors, twice the place plus one for crowded
+    ones."""
     sent = texts.sparkSession.sparkContext.broadcast(np.array(bounds, dtype=f"S{length + 1}"))
-    names = ["range", "n", "size", "run", "id", "place", "later"]
+    names = ["range", "n", "size", "run"]
 
     def emitted(part: Suffixes) -> Iterator[pa.RecordBatch]:
         part = part.take(part.order())
@@ -325,11 +326,12 @@ def _runs(texts: DataFrame, length: int, bounds: list[bytes]) -> DataFrame:
         firsts = np.flatnonzero(np.append(True, same[1:]))
         least = np.repeat(part.ids[firsts], np.diff(np.append(firsts, len(part))))
         later = part.ids > least
-        nothing = lambda n, kind: pa.nulls(n, kind)
         found, n = part.take(later), int(later.sum())
-        whole = (np.int64(1) << found.starts.astype(np.int64)) - 1
-        columns = [nothing(n, pa.int64())] * 3 + [nothing(n, pa.binary())] + [pa.array(c) for c in (found.ids, found.places, whole)]
-        yield pa.RecordBatch.from_arrays(columns, names)
+        if n:
+            whole = (np.int64(1) << found.starts.astype(np.int64)) - 1
+            block = block_of(found.ids.astype(np.int64).view(np.uint64), [found.places, whole])
+            row = (-1 - int(found.ids[0]) % (len(sent.value) + 1), n, 24 * n, block)
+            yield pa.RecordBatch.from_arrays([pa.array([value]) for value in row], names)
         part = part.take(~later)
         keys = np.ascontiguousarray(part.keys).view(f"S{length + 1}").ravel()
         cuts = [0, *np.searchsorted(keys, sent.value).tolist(), len(part)]
@@ -339,7 +341,7 @@ def _runs(texts: DataFrame, length: int, bounds: list[bytes]) -> DataFrame:
                 shared = int(_shared(one.keys).sum())
                 size = 19 * len(one) + one.keys.size - shared + int(one.lead.sum(dtype=np.int64))
                 row = [pa.array([v], pa.int64()) for v in (number, len(one), size)] + [pa.array([_packed(one)], pa.binary())]
-                yield pa.RecordBatch.from_arrays(row + [nothing(1, pa.int64())] * 3, names)
+                yield pa.RecordBatch.from_arrays(row, names)
 
     def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -364,13 +366,16 @@ def _runs(texts: DataFrame, length: int, bounds: list[bytes]) -> DataFrame:
         if held:
             yield from emitted(Suffixes.joined(parts))
 
-    return texts.mapInArrow(sorted_runs, "range long, n long, size long, run binary, id long, place long, later long")
+    return texts.mapInArrow(sorted_runs, "range long, n long, size long, run binary")
 
 
 def _merged_runs(runs: DataFrame, length: int) -> DataFrame:
     """``(id, place, later)`` from the runs of each range."""
 
     def merge(table: pa.Table) -> pa.Table:
+        if table["range"][0].as_py() < 0:
+            ids, places, later = joined_blocks(table.select(["n", "run"]).rename_columns(["n", "block"]), 3)
+            return pa.table({"id": ids.view(np.int64), "place": places, "later": later})
         runs, columns = [], []
         for packed, n, size in zip(table["run"], table["n"].to_pylist(), table["size"].to_pylist()):
             keys, shared, others = _unpacked(packed.as_buffer(), n, size, length)
@@ -420,9 +425,7 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
     bounds = _bounds(texts, shared, length)
     marks = shared.groupBy("id").agg(F.collect_list(F.col("place") * 2 + F.col("crowded").cast("long")).alias("anchors"))
     marks = compared.join(marks, "id").drop("bytes")
-    runs = stored(_runs(named.join(marks, ["id", "_a", "_b"]), length, bounds), "suffix-runs")
-    later = runs.where("run IS NULL").select("id", "place", "later")
-    later = later.union(_merged_runs(runs.where("run IS NOT NULL").select("range", "n", "size", "run"), length))
+    later = _merged_runs(_runs(named.join(marks, ["id", "_a", "_b"]), length, bounds), length)
     later = later.groupBy("id").agg(F.collect_list(F.struct("place", "later")).alias("_later"))
     later = compared.join(later, "id").select("id", "_a", "_b", "_later")
     known = stored(heads.drop("bytes").join(later, ["id", "_a", "_b"], "left"), "repeated-strings")
