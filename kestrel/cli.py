@@ -26,7 +26,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.session import DEFAULT_CONF, ensure_checkpoint_dir
-from kestrel.plans import advertising, bank, clusters, flowers, movies, ratings, recommender, sparse, survey, tags
+from kestrel.plans import (
+    advertising,
+    bank,
+    call_list,
+    clusters,
+    flowers,
+    movies,
+    ratings,
+    recommender,
+    similar,
+    sparse,
+    survey,
+    tags,
+)
 from kestrel.sources import table_path, read_table, write_table
 from kestrel.sources.lines import read_text_lines
 
@@ -54,6 +67,7 @@ TABLE_JOBS: dict[str, TableJob] = {
     "genre_rating_trend": ratings.genre_rating_trend_job,
     "rating_past_features": ratings.rating_past_features_job,
     "movie_recommendations": recommender.movie_recommendations_job,
+    "similar_movies": similar.similar_movies_job,
     "tag_associations": tags.tag_associations_job,
     "tag_line_tokens": tags.tag_line_tokens_job,
     "tag_token_counts": tags.tag_token_counts_job,
@@ -153,6 +167,11 @@ def _recommender_test(spark, tables, args) -> dict:
     return {"root_mean_squared_error": recommender.root_mean_squared_error(spark.read.format(args.format).load(args.output))}
 
 
+def _call_list(spark, tables, args) -> dict:
+    write_table(call_list.bank_call_list_job(spark, tables), args.output, args.format)
+    return {"area_under_roc": call_list.call_list_area(spark.read.format(args.format).load(args.output))}
+
+
 def _csv_scores(spark, tables, args) -> dict:
     CSV_SCORERS[args.job](spark, args.model, args.csv, args.output)
     return {}
@@ -185,6 +204,7 @@ RUNNERS = {
     "title_avg_rating": _rating_means(movies.title_avg_rating_job),
     "rating_reports_from_csv": _rating_reports,
     "movie_recommender_test": _recommender_test,
+    "bank_call_list": _call_list,
     **dict.fromkeys(CSV_SCORERS, _csv_scores),
     "tag_token_counts": _tag_token_counts,
     "bank_contacts_ingest": _bank_ingest,
