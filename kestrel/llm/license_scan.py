@@ -7,6 +7,7 @@ paragraph also shares enough n-grams with one of that family's notices."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,10 +22,30 @@ from kestrel.llm.tables import corpus_table
 
 FAMILIES = ["unknown", *NOTICES]
 
-#: Documents whose paragraphs stand for ordinary text in training; variants of each notice.
+#: Lines that stand for ordinary text in training, the distinct texts that they come from, and the
+#: characters of the longest such line; variants of each notice.
+BACKGROUND_LINES = 4_000
 BACKGROUND_DOCUMENTS = 400
+LONGEST_EXAMPLE = 2_000
 VARIANTS = 40
 
+STOPS = (".", "!", "?", ":", ";")
+
+
+def paragraphs(text: str) -> list[list[tuple[int, int]]]:
+    """Start and end of every line with a word, by paragraph: a line that does not end in a stop
+    goes on in the next one, unless that is blank."""
+    found, open_end = [], None
+    for line in re.finditer("[^\n]+", text):
+        words = line[0].rstrip()
+        if words:
+            if open_end is not None and line.start() == open_end + 1:
+                found[-1].append(line.span())
+            else:
+                found.append([line.span()])
+        open_end = line.end() if words and not words.endswith(STOPS) else None
+    return found
+
 
 def paragraph_grams(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all one- and two-word grams, and the row that each belongs to."""
@@ -109,12 +130,15 @@ def fit_softmax(x: np.ndarray, labels: np.ndarray, classes: int, penalty: float
 
 
 def fit_licenses(docs: DataFrame, text_col: str = "text") -> LicenseModel:
-    """Trains on the notices and on the paragraphs of at most BACKGROUND_DOCUMENTS texts,
-    chosen by a hash of the text, for the class of ordinary text."""
-    texts = docs.select(F.col(text_col).cast("string").alias("text")).dropna()
-    chosen = texts.orderBy(F.xxhash64("text")).limit(BACKGROUND_DOCUMENTS)
-    lines = chosen.select(F.explode(F.slice(F.split("text", "\n"), 1, 20)).alias("line"))
-    background = sorted(r["line"] for r in lines.where("length(line) BETWEEN 1 AND 2000").distinct().collect())
+    """Trains on the notices and, for the class of ordinary text, on at most BACKGROUND_LINES
+    distinct lines of BACKGROUND_DOCUMENTS distinct texts. Texts and lines are chosen by a hash.
+    Lines of more than LONGEST_EXAMPLE characters, and lines that share two adjacent words with a
+    notice, are no examples; all of them are scanned later."""
+    texts = docs.select(F.col(text_col).cast("string").alias("text")).dropna().withColumn("hash", F.xxhash64("text"))
+    chosen = texts.select("hash").distinct().orderBy("hash").limit(BACKGROUND_DOCUMENTS)
+    lines = texts.join(F.broadcast(chosen), "hash").select(F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.where(F.length("line").between(1, LONGEST_EXAMPLE)).distinct()
+    background = sorted(r["line"] for r in lines.orderBy(F.xxhash64("line"), "line").limit(BACKGROUND_LINES).collect())
     examples = _examples(background)
     grams, rows = paragraph_grams(pa.array([text for _, text in examples]))
     labels, checks = np.array([label for label, _ in examples]), np.arange(len(examples)) % 5 == 0
@@ -133,31 +157,59 @@ def fit_licenses(docs: DataFrame, text_col: str = "text") -> LicenseModel:
     return model
 
 
+def _notices_of_paragraph(lines: list[dict], whole: list[dict]) -> list[dict]:
+    """What a paragraph says, given the hits among its lines and that of the whole, if any. One
+    notice wrapped over several lines is listed once; lines that surely name different
+    licences, or a single sure line, stand for themselves."""
+    sure = [line for line in lines if line["confirmed"]]
+    agree = whole and len(sure) != 1 and {line["family"] for line in sure} <= {whole[0]["family"]}
+    if agree and (whole[0]["confirmed"] or not lines):
+        return [whole[0] | {"start": sure[0]["start"], "end": sure[-1]["end"]}] if sure else whole
+    return sure or lines
+
+
+def _is_heading(text: str, notice: dict) -> bool:
+    """Whether a notice only reserves all rights, as the first lines of many open licences do."""
+    return notice["family"] == "proprietary" and "rights reserved" in text[notice["start"] : notice["end"]].lower()
+
+
 def license_notices(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text", least: float = 0.5, overlap: float = 0.6) -> DataFrame:
-    """``(id, notices)`` for every row: the paragraphs (lines) with a licence, as ``start`` and
+    """``(id, notices)`` for every row: the places with a licence, as ``start`` and
     ``end`` in characters, ``family``, ``probability``, ``overlap`` with the nearest notice
-    of the family, and ``confirmed``. A paragraph is listed when "unknown" is not its
-    likeliest class and its family reaches ``least``. Null and empty texts have none."""
+    of the family, and ``confirmed``. A line or a wrapped paragraph is listed when "unknown" is
+    not its likeliest class and its family reaches ``least``. "All rights reserved" right before
+    another licence belongs to that one. Null and empty texts have none."""
     id_type = docs.schema[id_col].dataType.simpleString()
     notice = "start: bigint, end: bigint, family: string, probability: double, overlap: double, confirmed: boolean"
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = [("start", pa.int64()), ("end", pa.int64()), ("family", pa.string()), ("probability", pa.float64()), ("overlap", pa.float64()), ("confirmed", pa.bool_())]
 
     def scan(texts: list[str]) -> list[list[dict]]:
-        model, found = shared.value, [[] for _ in texts]
-        split = [text.split("\n") for text in texts]
-        lines = pa.array([line for own in split for line in own], pa.large_string())
-        owner = np.repeat(np.arange(len(texts)), [len(own) for own in split])
-        grams, rows = paragraph_grams(lines)
-        p = _probabilities(model.scores(grams, rows, len(lines)))
+        model, places = shared.value, []
+        for owner, text in enumerate(texts):
+            for number, lines in enumerate(paragraphs(text)):
+                whole = [(lines[0][0], lines[-1][1])] if len(lines) > 1 else []
+                places += [(owner, number, span, i == len(lines)) for i, span in enumerate(lines + whole)]
+        grams, rows = paragraph_grams(pa.array([texts[owner][slice(*span)] for owner, _, span, _ in places], pa.large_string()))
+        order = np.argsort(rows, kind="stable")
+        grams, rows = grams[order], rows[order]
+        p = _probabilities(model.scores(grams, rows, len(places)))
         best = p.argmax(axis=1)
+        hits: dict[tuple[int, int], tuple[list[dict], list[dict]]] = {}
         for row in np.flatnonzero((best > 0) & (p.max(axis=1) >= least)):
-            number = int(row - np.searchsorted(owner, owner[row]))
-            own, family = split[owner[row]], int(best[row])
-            start = sum(map(len, own[:number])) + number
-            shares = model.overlap(family, grams[rows == row])
-            values = start, start + len(own[number]), FAMILIES[family], float(p[row, family]), shares, shares >= overlap
-            found[owner[row]].append(dict(zip([name for name, _ in fields], values)))
+            owner, number, span, is_whole = places[row]
+            family = int(best[row])
+            shares = model.overlap(family, grams[slice(*np.searchsorted(rows, [row, row + 1]))])
+            values = *span, FAMILIES[family], float(p[row, family]), shares, shares >= overlap
+            hits.setdefault((owner, number), ([], []))[is_whole].append(dict(zip([name for name, _ in fields], values)))
+        found, last = [[] for _ in texts], (-1, -1)
+        for (owner, number), (lines, whole) in hits.items():
+            for notice in _notices_of_paragraph(lines, whole):
+                before = found[owner][-1] if last in ((owner, number), (owner, number - 1)) else None
+                if before and notice["confirmed"] and _is_heading(texts[owner], before):
+                    notice["start"] = found[owner].pop()["start"]
+                found[owner].append(notice)
+                last = owner, number
         return found
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -173,6 +173,28 @@ def test_licence_notices_are_found_with_their_places(spark):
     assert not any(found.values()) and len(found) == 62
 
 
+def test_wrapped_headers_are_named_rightly(spark):
+    bsd = """Copyright (c) 2020, The Example Authors. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:"""
+    mozilla = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    gnu = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation."
+    both = "Released under the MIT License\nLicensed under CC BY 4.0"
+    texts = [bsd, mozilla, gnu, both, "All rights reserved.", "The rights of all\nreserved seats expire."]
+    plain = [(i + 10, f"Sentence {i} of a plain text about rivers.\nAnother line on boats and {i} ships.") for i in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), *plain], "doc_id long, text string")
+    rows = license_scan.license_notices(docs, license_scan.fit_licenses(docs)).collect()
+    found = {r.id: [n.family for n in r.notices if n.confirmed] for r in rows}
+    assert [found[i] for i in range(6)] == [["bsd"], ["mpl"], ["gpl"], ["mit", "cc-by"], ["proprietary"], []]
+    assert not any(found[i + 10] for i in range(60))
+    (notice,) = next(r.notices for r in rows if r.id == 0)
+    assert notice.start == 0
+
+
 def test_rank_file_is_read_line_by_line(tmp_path):
     path = os.path.join(tmp_path, "ranks")
     with open(path, "wb") as out:
