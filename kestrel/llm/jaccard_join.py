@@ -22,9 +22,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.blocks import SCHEMA, cut_in_blocks, joined_blocks
 from kestrel.llm.components import connected_components
 from kestrel.llm.shingles import mixed, shingle_sets
 from kestrel.llm.tables import corpus_table, settled
@@ -43,7 +45,8 @@ SLICE = 8000
 BROADCAST_IDS = 1_000_000
 #: Least size of a parity sketch, in words of 64 bits; larger sets have more.
 SKETCH_WORDS = 16
-#: Shingles counted together in one task before the locally repeated ones are passed on.
+#: Shingles counted together in one task before the locally repeated ones are passed on; also
+#: index entries that a task sorts at once, and that meet in one range of keys.
 COUNT_BLOCK = 1 << 21
 
 
@@ -241,26 +244,28 @@ def similar_groups(
     frequent = _frequent_shingles(texts, size)
     indexed = settled(_indexed(texts, size, percent, frequent))
     # Texts with equal sets link without a comparison; their smallest id stands for all.
-    entries = indexed.where("n > 0").groupBy("digest_a", "digest_b", "n")
-    heads = entries.agg(F.min("id").alias("id"), F.any_value("keys").alias("keys"))
-    buckets = settled(_buckets(heads.select("id", F.explode("keys").alias("key"))))
+    heads = settled(indexed.where("n > 0").groupBy("digest_a", "digest_b", "n").agg(F.min("id").alias("id")))
+    keys, shingles = (total or 0 for total in indexed.agg(F.sum(F.size("keys")), F.sum("n")).first())
+    shared = settled(_shared_entries(indexed, keys))
     full = (F.col("key") % 2 == 0) & (F.col("entries") > CROWDED)
-    again = _indexed(_picked(texts, buckets.where(full).select("id").distinct()), size, percent, None)
-    again = settled(again.select("id", F.explode("keys").alias("key")))
-    buckets = buckets.where(~full).union(_buckets(again))
+    crowded = settled(shared.where(full).select("digest_a").distinct().join(heads, "digest_a").select("id"))
+    again = texts if crowded.count() > BROADCAST_IDS else texts.join(F.broadcast(crowded), "id", "left_semi")
+    again = _shared_entries(_indexed(again, size, percent, None), shingles // 2)
+    named = heads.select("digest_a", "id", "n")
+    buckets = settled(shared.where(~full).union(again).join(named, "digest_a").select("key", "id", "n"))
     sketches = indexed.select("id", "n", "sketch")
 
     placed = _unresolved(buckets.withColumn("component", F.col("id")))
     links = texts.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     for chosen in ([F.min, F.max], [_drawn(1), _drawn(2), _drawn(3)]):
-        near = settled(_plausible(_pairs(placed, chosen), sketches, percent))
+        near = settled(_plausible(_pairs(placed, chosen, percent), sketches, percent))
         links = settled(links.union(_verified(near, texts, size, percent)))
         groups = connected_components(links)
         placed = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
         placed = settled(_unresolved(placed.withColumn("component", F.coalesce("component", "id"))))
         if placed.where(F.col("size") > JOINED).isEmpty():
             break
-    few = _plausible(_pairs(placed.where(F.col("size") <= JOINED), []), sketches, percent)
+    few = _plausible(_pairs(placed.where(F.col("size") <= JOINED), [], percent), sketches, percent)
     rest = settled(few.union(_plausible_in_blocks(placed.where(F.col("size") > JOINED), sketches, percent)).distinct())
     if not rest.isEmpty():
         groups = connected_components(links.union(_verified(rest, texts, size, percent)))
@@ -278,10 +283,47 @@ def _drawn(number: int) -> Callable[[str], Column]:
     return lambda entry: F.min_by(entry, F.xxhash64(F.lit(number), F.col(entry)["id"]))
 
 
-def _buckets(postings: DataFrame) -> DataFrame:
-    """Index entries of the keys that more than one text has, with their number."""
-    shared = postings.groupBy("key").agg(F.count("*").alias("entries")).where("entries > 1")
-    return postings.join(shared, "key")
+def _shared_entries(indexed: DataFrame, about: int) -> DataFrame:
+    """``(key, digest_a, entries)`` for every index key that different texts have, with the number
+    of these. Most keys have one text only, so entries meet in compressed blocks, one for each
+    range of keys, and only the shared ones become rows. Equal texts count once. There are
+    ``about`` so many entries."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def blocks(parts):
+            keys, digests = _distinct(*map(np.concatenate, zip(*parts)))
+            return pa.RecordBatch.from_arrays(cut_in_blocks(keys, [digests], ranges), ["bucket", "n", "block"])
+
+        parts, held = [], 0
+        for batch in batches:
+            digests, lists = batch.columns
+            keys = lists.flatten().to_numpy().view(np.uint64)
+            parts.append((keys, np.repeat(digests.to_numpy(), pc.list_value_length(lists).to_numpy())))
+            held += len(keys)
+            if held >= COUNT_BLOCK:
+                yield blocks(parts)
+                parts, held = [], 0
+        if held:
+            yield blocks(parts)
+
+    def meet(table: pa.Table) -> pa.Table:
+        keys, digests = _distinct(*joined_blocks(table, 2))
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        times = np.diff(np.append(starts, len(keys)))
+        entries = np.repeat(times, times)
+        several = entries > 1
+        return pa.table({"key": keys[several].view(np.int64), "digest_a": digests[several], "entries": entries[several]})
+
+    ranges = 1 + about // COUNT_BLOCK
+    return indexed.select("digest_a", "keys").mapInArrow(cut, SCHEMA).groupBy("bucket").applyInArrow(meet, "key long, digest_a long, entries long")
+
+
+def _distinct(keys: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of a key and a digest, sorted."""
+    order = np.lexsort((digests, keys))
+    keys, digests = keys[order], digests[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (digests[1:] != digests[:-1]))[: len(keys)]
+    return keys[new], digests[new]
 
 
 def _unresolved(entries: DataFrame) -> DataFrame:
@@ -294,7 +336,7 @@ def _unresolved(entries: DataFrame) -> DataFrame:
         F.max_by("component", F.struct("n", "component")).alias("main"),
         (F.sum("n") - F.max("n")).alias("outside"),
     )
-    return entries.select("key", "id", "component").join(largest.where("components > 1").drop("components"), "key")
+    return entries.select("key", "id", "n", "component").join(largest.where("components > 1").drop("components"), "key")
 
 
 def _plausible_in_blocks(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -303,7 +345,7 @@ def _plausible_in_blocks(entries: DataFrame, sketches: DataFrame, percent: int)
     entries into slices; each block meets each slice in one task, and only the pairs that
     sizes and sketches allow leave it. With few entries outside, every entry is sent once."""
     id_type = entries.schema["id"].dataType.simpleString()
-    entries = entries.join(sketches, "id")
+    entries = entries.join(sketches.drop("n"), "id")
     dealt = []
     for outside in (True, False):
         own, other = ("block", "slice") if outside else ("slice", "block")
@@ -344,10 +386,10 @@ def _plausible_in_blocks(entries: DataFrame, sketches: DataFrame, percent: int)
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def _pairs(entries: DataFrame, heads: list) -> DataFrame:
-    """Candidates among the unresolved entries of a key that lie in different components: each
-    with the key's ``heads``, or all of them with each other when there are none."""
-    one = entries.select("key", F.struct("id", "component").alias("p"), "main")
+def _pairs(entries: DataFrame, heads: list, percent: int) -> DataFrame:
+    """Candidates among the unresolved entries of a key that lie in different components and have
+    fitting sizes: each with the key's ``heads``, or all of them with each other when there are none."""
+    one = entries.select("key", F.struct("id", "component", "n").alias("p"), "main")
     other = one.select("key", F.col("p").alias("q"))
     if not heads:
         # Every such pair has an entry outside the key's largest component.
@@ -355,7 +397,8 @@ def _pairs(entries: DataFrame, heads: list) -> DataFrame:
     if heads:
         chosen = other.groupBy("key").agg(F.array(*(head("q") for head in heads)).alias("q"))
         other = chosen.select("key", F.explode("q").alias("q"))
-    pairs = one.join(other, "key").where("p.component != q.component")
+    fits = 100 * F.least("p.n", "q.n") >= percent * F.greatest("p.n", "q.n")
+    pairs = one.join(other, "key").where(fits & (F.col("p.component") != F.col("q.component")))
     return pairs.select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b")).distinct()
 
 

@@ -70,6 +70,16 @@ def test_similar_groups_lose_no_link(spark, monkeypatch):
         assert found == {i: (len(sets[i]), names[i]) for i in range(len(texts))}
 
 
+def test_texts_of_unlike_length_are_no_candidates(spark, monkeypatch):
+    # Made-up words; all texts share one phrase, and each is twice as long as the one before.
+    texts = [(i, " ".join([f"w{i}x{k}" for k in range(20 << i)] + ["as", "is", "without", "any", "warranty"])) for i in range(6)]
+    compared, plausible = [], jaccard_join._plausible
+    monkeypatch.setattr(jaccard_join, "_plausible", lambda pairs, *rest: compared.append(pairs.count()) or plausible(pairs, *rest))
+    found = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert all(row.id == row.component_id for row in found.collect())
+    assert sum(compared) == 0
+
+
 def test_similar_groups_of_nothing(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
