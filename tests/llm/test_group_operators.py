@@ -72,7 +72,7 @@ def test_similar_groups_lose_no_link(spark, monkeypatch):
 
 def test_texts_of_unlike_length_are_no_candidates(spark, monkeypatch):
     # Made-up words; all texts share one phrase, and each is twice as long as the one before.
-    texts = [(i, " ".join([f"w{i}x{k}" for k in range(20 << i)] + ["as", "is", "without", "any", "warranty"])) for i in range(6)]
+    texts = [(i, " ".join([f"w{i}x{k}" for k in range(20 << i)] + ["read", "more", "on", "this", "page"])) for i in range(6)]
     compared, plausible = [], jaccard_join._plausible
     monkeypatch.setattr(jaccard_join, "_plausible", lambda pairs, *rest: compared.append(pairs.count()) or plausible(pairs, *rest))
     found = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"))
