@@ -45,9 +45,12 @@ SLICE = 8000
 BROADCAST_IDS = 1_000_000
 #: Least size of a parity sketch, in words of 64 bits; larger sets have more.
 SKETCH_WORDS = 16
-#: Shingles counted together in one task before the locally repeated ones are passed on; also
-#: index entries that a task sorts at once, and that meet in one range of keys.
-COUNT_BLOCK = 1 << 21
+#: Shingles counted together in one task before the locally repeated ones are passed on.
+COUNT_BLOCK = 1 << 20
+#: Index entries that a task sorts at once, and those that meet in one range of keys. Sorting and
+#: unpacking take about 100 bytes for each.
+SORTED_ENTRIES = 1 << 20
+RANGE_ENTRIES = 1 << 19
 
 
 def size_classes(percent: int, upto: int) -> list[int]:
@@ -300,7 +303,7 @@ def _shared_entries(indexed: DataFrame, about: int) -> DataFrame:
             keys = lists.flatten().to_numpy().view(np.uint64)
             parts.append((keys, np.repeat(digests.to_numpy(), pc.list_value_length(lists).to_numpy())))
             held += len(keys)
-            if held >= COUNT_BLOCK:
+            if held >= SORTED_ENTRIES:
                 yield blocks(parts)
                 parts, held = [], 0
         if held:
@@ -314,7 +317,7 @@ def _shared_entries(indexed: DataFrame, about: int) -> DataFrame:
         several = entries > 1
         return pa.table({"key": keys[several].view(np.int64), "digest_a": digests[several], "entries": entries[several]})
 
-    ranges = 1 + about // COUNT_BLOCK
+    ranges = 1 + about // RANGE_ENTRIES
     return indexed.select("digest_a", "keys").mapInArrow(cut, SCHEMA).groupBy("bucket").applyInArrow(meet, "key long, digest_a long, entries long")
 
 

@@ -80,6 +80,19 @@ def test_texts_of_unlike_length_are_no_candidates(spark, monkeypatch):
     assert sum(compared) == 0
 
 
+def test_many_ranges_of_index_keys_give_the_same_entries(spark, monkeypatch):
+    rows = [(digest, [key for key in range(-(1 << 62), 1 << 62, 1 << 57) if (key >> 57) % digest == 0]) for digest in range(1, 8)]
+    indexed = spark.createDataFrame(rows, "digest_a long, keys array<long>")
+    about = sum(len(keys) for _, keys in rows)
+    found = []
+    for entries in (1000, 5):
+        monkeypatch.setattr(jaccard_join, "RANGE_ENTRIES", entries)
+        monkeypatch.setattr(jaccard_join, "SORTED_ENTRIES", entries)
+        found.append(sorted(map(tuple, jaccard_join._shared_entries(indexed, about).collect())))
+    assert found[0] and found[0] == found[1]
+    assert jaccard_join._shared_entries(indexed, about).select("key").distinct().count() == len({key for key, _, _ in found[0]})
+
+
 def test_similar_groups_of_nothing(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
