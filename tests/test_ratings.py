@@ -75,3 +75,15 @@ def test_empty_tables_give_empty_results(spark):
     for found in (R.ratings_latest(ratings), R.rating_past_features(ratings), R.genre_top_movies(movies, ratings), R.genre_rating_trend(movies, ratings)):
         assert found.collect() == []
     assert G.tag_associations(spark.createDataFrame([], "line_id long, line string")).collect() == []
+
+
+def test_past_features_shuffle_each_event_twice(spark, odd):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = R.rating_past_features_job(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    exchanges = [line for line in plan.splitlines() if "- Exchange hashpartitioning(" in line]
+    # The others move totals of seasons.
+    assert len(exchanges) <= 5, plan
