@@ -401,10 +401,14 @@ def rating_reports(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def write_rating_reports(spark: SparkSession, movies_csv: str, ratings_csv: str, output: str) -> DataFrame:
     """Reads headerless CSV files of movies and ratings and writes under ``output``: the
     ``title`` report by ascending mean, the ``genre`` report, and the rating records without
-    a valid rating, unchanged, as text in ``quarantine``. Returns both reports as written."""
+    a valid rating, unchanged, as text in ``quarantine``. Returns both reports as written.
+
+    The records are parsed once for the quarantine and once for both reports."""
     records = read_rating_records(spark, ratings_csv)
     records.where(~is_plain_decimal("rating")).select("record").write.text(f"{output}/quarantine")
-    reports = rating_reports(read_movies_csv(spark, movies_csv), records)
+    unsorted = work_path(spark, "unsorted-reports")
+    rating_reports(read_movies_csv(spark, movies_csv), records).write.parquet(unsorted)
+    reports = spark.read.parquet(unsorted)
     by_mean = [F.col("avg_rating").asc(), F.col("name").asc()]
     for name in ("title", "genre"):
         reports.where(F.col("report") == name).orderBy(*by_mean).write.parquet(f"{output}/{name}")

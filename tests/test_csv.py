@@ -53,3 +53,19 @@ def test_written_ratings_read_back(spark, tmp_path):
     )
     write_csv_records(records, str(tmp_path / "r"))
     assert [tuple(r) for r in read_ratings_csv(spark, str(tmp_path / "r")).collect()] == [("7", " 3.5")]
+
+
+def test_rating_reports_parse_the_records_twice_at_most(spark, tmp_path, monkeypatch):
+    write_csv_records(spark.createDataFrame([("1", "A", "X|Y"), ("2", "B", "X")], MOVIES_SCHEMA), f"{tmp_path}/movies")
+    write_csv_records(spark.createDataFrame([("u", "1", "4"), ("u", "2", "3"), ("v", "2", "bad")], "u string, m string, r string"), f"{tmp_path}/ratings")
+    parsed, read = spark.sparkContext.accumulator(0), M.read_rating_records
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(M, "read_rating_records", lambda *args: (lambda df: df.mapInArrow(counted, df.schema))(read(*args)))
+    reports = M.write_rating_reports(spark, f"{tmp_path}/movies", f"{tmp_path}/ratings", f"{tmp_path}/out").collect()
+    assert sorted(map(tuple, reports)) == [("genre", "X", 2, 3.5), ("genre", "Y", 1, 4.0), ("title", "A", 1, 4.0), ("title", "B", 1, 3.0)]
+    assert parsed.value <= 2 * 3
