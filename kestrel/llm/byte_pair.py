@@ -4,7 +4,10 @@ The encoding of any byte string ends in exactly one token that is valid there: t
 whose pair with the last token of the rest would be left as it is by the merges. So it
 is enough to store, for every prefix, its last token. Encoding reads these tokens from
 the end, appending computes only the new prefixes, and after an edit only the prefixes
-near it change before the old ones hold again."""
+near it change before the old ones hold again.
+
+Many short pieces are encoded together: one step finds the last tokens of the prefixes of
+one length in all of them, with NumPy."""
 
 from __future__ import annotations
 
@@ -33,8 +36,15 @@ _WORDS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 #: Bytes of memory, about, that a task keeps of words and their ids between texts.
 BYTES_KEPT = 64 << 20
-#: Checked pairs of tokens that it keeps.
+#: Checked pairs of tokens that it keeps, and the places of a table that answers for most of them.
 PAIRS_KEPT = 500_000
+PAIR_PLACES = 1 << 20
+#: Pieces up to so many bytes are encoded together.
+SHORT = 64
+#: Token ids that are decoded at once.
+DECODED = 1 << 18
+#: A word that is one match of the split pattern, as most are.
+_PLAIN = re.compile(" ?[A-Za-z]+")
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -59,6 +69,30 @@ def merged(data: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
+def stay_apart(left: bytes, right: bytes, ranks: dict[bytes, int]) -> bool:
+    """Whether ``merged`` gives ``[left, right]`` for both together, or ``[right]`` with an empty
+    ``left``. Stops at the first merge across the border."""
+    data, none = left + right, 1 << 60
+    parts = [data[i : i + 1] for i in range(len(data))]
+    options = [ranks.get(data[i : i + 2], none) for i in range(len(data) - 1)]
+    border = len(left) - 1
+    while options:
+        best = min(options)
+        if best == none:
+            break
+        at = options.index(best)
+        if at == border:
+            return False
+        border -= at < border
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        del options[at]
+        if at:
+            options[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+        if at < len(options):
+            options[at] = ranks.get(parts[at] + parts[at + 1], none)
+    return len(parts) == (2 if left else 1)
+
+
 class Vocabulary:
     """Token ranks with the answers about single tokens and token pairs found so far."""
 
@@ -67,6 +101,23 @@ class Vocabulary:
         self.longest = max(map(len, ranks), default=1)
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        #: Stands for the token before the first one.
+        self.none = max(self.tokens, default=-1) + 1
+        self.tokens[self.none] = b""
+        self.sizes = np.zeros(self.none + 1, dtype=np.int64)
+        self.sizes[list(self.tokens)] = [len(token) for token in self.tokens.values()]
+        # A tree of all tokens from their last byte to their first: edges are sorted by node and byte.
+        nodes, ends = {}, {0: -1}
+        for token, rank in ranks.items():
+            node = 0
+            for byte in reversed(token):
+                node = nodes.setdefault(node << 8 | byte, len(nodes) + 1)
+            ends[node] = rank
+        self.edges = np.array(sorted(nodes), dtype=np.int64)
+        self.nodes = np.array([nodes[edge] for edge in self.edges.tolist()], dtype=np.int64)
+        self.ends = np.array([ends.get(node, -1) for node in range(len(nodes) + 1)], dtype=np.int64)
+        self.answers: np.ndarray | None = None
 
     def adjacent(self, left: bytes, right: bytes) -> bool:
         """Whether the merges leave ``left`` and ``right`` as two tokens side by side;
@@ -76,9 +127,66 @@ class Vocabulary:
         if answer is None:
             if len(self.pairs) > PAIRS_KEPT:
                 self.pairs.clear()
-            answer = self.pairs[pair] = merged(left + right, self.ranks) == ([left, right] if left else [right])
+            answer = self.pairs[pair] = stay_apart(left, right, self.ranks)
         return answer
 
+    def all_adjacent(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``adjacent`` for many pairs of token ids."""
+        if self.answers is None:
+            self.answers = np.full(PAIR_PLACES, -1, dtype=np.int64)
+        pairs = left * (self.none + 1) + right
+        place = lambda pairs: (pairs * 0x9E3779B97F4A7C1 >> 20) % PAIR_PLACES
+        answers = self.answers[place(pairs)]
+        found = (answers & 1).astype(bool)
+        unknown = np.flatnonzero(answers >> 1 != pairs)
+        if len(unknown):
+            new, which = np.unique(pairs[unknown], return_inverse=True)
+            tokens = self.tokens
+            told = [self.adjacent(tokens[a], tokens[b]) for a, b in zip(*(x.tolist() for x in np.divmod(new, self.none + 1)))]
+            told = np.array(told, dtype=bool)
+            self.answers[place(new)] = new << 1 | told
+            found[unknown] = told[which]
+        return found
+
+    def encode_all(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each piece. Takes memory for all pieces at the longest one's length."""
+        if not pieces:
+            return []
+        sizes = np.array([len(piece) for piece in pieces], dtype=np.int64)
+        order = np.argsort(-sizes, kind="stable")
+        sizes, most = sizes[order], int(sizes.max(initial=0))
+        text = np.array(pieces, dtype=f"S{max(most, 1)}")[order].view(np.uint8).reshape(len(pieces), -1).T.astype(np.int64)
+        last = np.full((most + 1, len(pieces)), -1, dtype=np.int64)
+        last[0] = self.none
+        for end in range(1, most + 1):
+            rows = np.arange(np.searchsorted(-sizes, -end, side="right"))
+            node = np.zeros(len(rows), dtype=np.int64)
+            for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+                edge = node << 8 | text[start, rows]
+                at = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
+                known = self.edges[at] == edge
+                rows, node = rows[known], self.nodes[at[known]]
+                token = self.ends[node]
+                ends = np.flatnonzero(token >= 0)
+                ends = ends[self.all_adjacent(last[start, rows[ends]], token[ends])]
+                last[end, rows[ends]] = token[ends]
+                missing = last[end, rows] < 0
+                rows, node = rows[missing], node[missing]
+                if not len(rows):
+                    break
+        rows, ends, found = np.arange(len(pieces)), sizes.copy(), []
+        if (last[sizes, rows] < 0).any():
+            raise ValueError("the vocabulary has no token for some byte")
+        while ends.any():
+            found.append(np.where(ends > 0, last[ends, rows], -1))
+            ends -= np.where(ends > 0, self.sizes[found[-1]], 0)
+        ids = np.array(found[::-1], dtype=np.int64).reshape(-1, len(pieces)).T
+        cuts = 4 * np.append(0, np.cumsum((ids >= 0).sum(axis=1)))
+        packed, out = ids[ids >= 0].astype("<u4").tobytes(), [b""] * len(pieces)
+        for row, start, end in zip(order.tolist(), cuts[:-1].tolist(), cuts[1:].tolist()):
+            out[row] = packed[start:end]
+        return out
+
 
 class PrefixTokens:
     """The last token of every prefix of one piece of text, kept up to date over edits.
@@ -148,29 +256,39 @@ class PieceEncoder:
     No match of the split pattern runs from a word into the white space after it, so a
     word with the white space before it has the same tokens wherever it stands."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.vocabulary, self.known, self.held = Vocabulary(ranks), {}, 0
+    def __init__(self, ranks: dict[bytes, int] | Vocabulary):
+        self.vocabulary = ranks if isinstance(ranks, Vocabulary) else Vocabulary(ranks)
+        self.known, self.held = {}, 0
 
     def _learn(self, words: set[str]) -> None:
-        """Encodes new words in byte order, so that each match of the split pattern needs
-        only the prefixes that it doesn't share with the one before."""
-        split = {word: _SPLIT.findall(word) for word in words}
-        packed, prefixes = {}, PrefixTokens(self.vocabulary)
-        for piece in sorted(set(chain.from_iterable(split.values()))):
-            data, before = piece.encode(), prefixes.data
-            if data in self.vocabulary.packed:
-                packed[piece] = self.vocabulary.packed[data]
-                continue
+        """Encodes new words by the matches of the split pattern in them."""
+        split = {word: _SPLIT.findall(word) for word in words if not _PLAIN.fullmatch(word)}
+        pieces = list((words - split.keys()) | (set(chain.from_iterable(split.values())) - self.known.keys()))
+        self._keep(pieces, self._encoded([piece.encode() for piece in pieces]))
+        self._keep(list(split), [b"".join([self.known[piece] for piece in found]) for found in split.values()])
+
+    def _keep(self, words: list[str], ids: list[bytes]) -> None:
+        self.known.update(zip(words, ids))
+        # A word of a script without spaces may be a whole passage.
+        self.held += 200 * len(words) + 4 * sum(map(len, words)) + sum(map(len, ids))
+
+    def _encoded(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each piece: short ones together, long ones in byte order, so that each
+        needs only the prefixes that it doesn't share with the one before."""
+        whole = self.vocabulary.packed
+        packed = {piece: whole[piece] for piece in pieces if piece in whole}
+        short = [piece for piece in pieces if len(piece) <= SHORT and piece not in whole]
+        packed.update(zip(short, self.vocabulary.encode_all(short)))
+        prefixes = PrefixTokens(self.vocabulary)
+        for data in sorted(piece for piece in pieces if piece not in packed):
+            before = prefixes.data
             most = min(len(data), len(before))
             differ = int.from_bytes(data[:most]) ^ int.from_bytes(before[:most])
             shared = most - (differ.bit_length() + 7) // 8
             prefixes.truncate(shared)
             prefixes.append(data[shared:])
-            packed[piece] = b"".join([self.vocabulary.packed[token] for token in prefixes.tokens()])
-        for word, pieces in split.items():
-            self.known[word] = ids = packed[pieces[0]] if len(pieces) == 1 else b"".join([packed[x] for x in pieces])
-            # A word of a script without spaces may be a whole passage.
-            self.held += 200 + 4 * len(word) + len(ids)
+            packed[data] = b"".join([whole[token] for token in prefixes.tokens()])
+        return [packed[piece] for piece in pieces]
 
     def packed(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, four bytes each, lowest byte first."""
@@ -182,8 +300,33 @@ class PieceEncoder:
         return [b"".join([self.known[word] for word in row]) for row in words]
 
 
-def _packed(columns: Iterator[pa.Array], ranks: dict[bytes, int]) -> Iterator[pa.Array]:
-    encoder = PieceEncoder(ranks)
+class TokenBytes:
+    """The bytes of all tokens side by side, to decode many ids at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.data = np.frombuffer(b"".join(ranks), dtype=np.uint8)
+        sizes, ids = np.array([len(token) for token in ranks], dtype=np.int64), np.array(list(ranks.values()), dtype=np.int64)
+        self.sizes, self.starts = np.full((2, ids.max(initial=-1) + 1), -1)
+        self.sizes[ids], self.starts[ids] = sizes, np.cumsum(sizes) - sizes
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        sizes = self.sizes[ids]
+        if (sizes < 0).any():
+            raise IndexError("an id is not in the vocabulary")
+        ends = np.cumsum(sizes)
+        return self.data[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+
+    def texts(self, column: pa.Array) -> list[bytes]:
+        """The bytes of each row of packed ids."""
+        found = []
+        for row in column:
+            ids = np.frombuffer(row.as_py() or b"", dtype="<u4")
+            found.append(b"".join([self.decode(ids[at : at + DECODED]) for at in range(0, len(ids), DECODED)]))
+        return found
+
+
+def _packed(columns: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    encoder = PieceEncoder(vocabulary)
     for texts in columns:
         out = []
         for first, end, _, _ in text_slices(texts):
@@ -199,7 +342,8 @@ def encoded(
     Each match of the split pattern is encoded separately, and strings that look like special
     tokens are ordinary text. A null or empty text has no ids. Other columns pass
     through; a column already named ``out`` is replaced."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    # Tasks of one worker share the value, and so the pairs that they have checked.
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -215,10 +359,9 @@ def decoded(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids"
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in shared.value.items()}
+        table = TokenBytes(shared.value)
         for column in batches:
-            rows = (np.frombuffer(ids.as_py() or b"", dtype="<u4").tolist() for ids in column)
-            yield pa.array([b"".join([tokens[i] for i in ids]) for ids in rows], pa.binary())
+            yield pa.array(table.texts(column), pa.binary())
 
     return docs.withColumn(out, decode(F.col(ids_col)))
 

@@ -46,6 +46,24 @@ def test_prefix_tokens_follow_appends_and_edits(ranks):
         assert prefixes.tokens() == byte_pair.merged(data[:start] + b"the" + data[stop:], ranks)
 
 
+def test_pieces_encoded_together_equal_single_ones(ranks):
+    vocabulary, chance = byte_pair.Vocabulary(ranks), random.Random(5)
+    pieces = [bytes(chance.choice(b"abcdethe in  190!\0\xc3\xa9") for _ in range(chance.randint(0, 40))) for _ in range(500)]
+    packed = lambda piece: np.array([ranks[token] for token in byte_pair.merged(piece, ranks)], "<u4").tobytes()
+    assert vocabulary.encode_all(pieces) == [packed(piece) for piece in pieces]
+    assert vocabulary.encode_all([]) == []
+    with pytest.raises(ValueError):
+        byte_pair.Vocabulary({b"a": 0}).encode_all([b"a", b"ab"])
+
+
+def test_ids_outside_the_vocabulary_are_not_decoded():
+    table = byte_pair.TokenBytes({b"a": 0, b"bc": 2})
+    assert table.decode(np.array([2, 0, 2])) == b"bcabc"
+    for unknown in (1, 3):
+        with pytest.raises(IndexError):
+            table.decode(np.array([unknown]))
+
+
 def test_later_lines_go_and_offsets_name_them(spark):
     rows = [
         (2, "Own words here are five.\nthe SAME  line as before stands\nend", "p"),
