@@ -10,10 +10,11 @@ shingles are dealt by hash into a few more groups than partners can differ in, a
 group's content is one combination, so partners agree on a whole group. Every candidate
 is verified on the full sets.
 
-Large groups of near copies stay linear: entries of one index key are compared with a few
-heads first, and only entries outside the key's largest component then meet the others.
-Before the full sets are fetched, a parity sketch of each set rules out most candidates:
-two sets differ in at least as many shingles as their sketches differ in bits."""
+A parity sketch of each set goes with its index entries and rules out most candidates before
+the full sets are fetched: two sets differ in at least as many shingles as their sketches
+differ in bits. Many keys meet in one task, whatever their sizes. Large groups of near copies
+stay linear: entries of a key are compared with a few heads first, and only where that leaves
+a question do entries outside the key's largest component meet the others."""
 
 from __future__ import annotations
 
@@ -36,11 +37,16 @@ FREQUENT_SHARE = 1 / 5000
 FREQUENT_LEAST = 20
 #: Index entries of one rare shingle beyond which its texts also index combinations.
 CROWDED = 200
-#: Entries of one index key that meet in a join; those of longer keys meet in blocks: so many
-#: entries outside the key's main component with so many of any component.
+#: Heads that the entries of one index key are compared with at first.
 JOINED = 30
+#: Entries of a very common key meet in parts: so many outside the key's main component with so
+#: many of any component.
 BLOCK = 1000
 SLICE = 8000
+#: Index entries, of many keys, that meet in one group, about.
+MEETING = 1 << 15
+#: Words of a sketch that go with an index entry; longer sketches are folded.
+SENT_WORDS = 64
 #: Ids that are sent to every task to pick their texts; for more, texts and ids are shuffled.
 BROADCAST_IDS = 1_000_000
 #: Least size of a parity sketch, in words of 64 bits; larger sets have more.
@@ -255,21 +261,17 @@ def similar_groups(
     again = texts if crowded.count() > BROADCAST_IDS else texts.join(F.broadcast(crowded), "id", "left_semi")
     again = _shared_entries(_indexed(again, size, percent, None), shingles // 2)
     named = heads.select("digest_a", "id", "n")
-    buckets = settled(shared.where(~full).union(again).join(named, "digest_a").select("key", "id", "n"))
+    buckets = settled(shared.where(~full).union(again).join(named, "digest_a").select("key", "id", "n", "entries"))
     sketches = indexed.select("id", "n", "sketch")
 
-    placed = _unresolved(buckets.withColumn("component", F.col("id")))
-    links = texts.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    for chosen in ([F.min, F.max], [_drawn(1), _drawn(2), _drawn(3)]):
-        near = settled(_plausible(_pairs(placed, chosen, percent), sketches, percent))
-        links = settled(links.union(_verified(near, texts, size, percent)))
-        groups = connected_components(links)
-        placed = buckets.join(groups.withColumnRenamed("node", "id"), "id", "left")
-        placed = settled(_unresolved(placed.withColumn("component", F.coalesce("component", "id"))))
-        if placed.where(F.col("size") > JOINED).isEmpty():
-            break
-    few = _plausible(_pairs(placed.where(F.col("size") <= JOINED), [], percent), sketches, percent)
-    rest = settled(few.union(_plausible_in_blocks(placed.where(F.col("size") > JOINED), sketches, percent)).distinct())
+    near = settled(_near_heads(buckets, sketches, percent))
+    pairs = settled(_plausible(near.where("key IS NULL").select("a", "b").distinct(), sketches, percent))
+    links = settled(_verified(pairs, texts, size, percent))
+    groups = connected_components(links)
+    asked = buckets.join(near.where("key IS NOT NULL").select("key").distinct(), "key", "left_semi")
+    placed = asked.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    placed = settled(_unresolved(placed.withColumn("component", F.coalesce("component", "id"))))
+    rest = settled(_plausible(_near_others(placed, sketches, percent).distinct(), sketches, percent))
     if not rest.isEmpty():
         groups = connected_components(links.union(_verified(rest, texts, size, percent)))
 
@@ -281,11 +283,6 @@ def similar_groups(
     return joined.union(alone)
 
 
-def _drawn(number: int) -> Callable[[str], Column]:
-    """An aggregate that draws one entry of a key, another one for each ``number``."""
-    return lambda entry: F.min_by(entry, F.xxhash64(F.lit(number), F.col(entry)["id"]))
-
-
 def _shared_entries(indexed: DataFrame, about: int) -> DataFrame:
     """``(key, digest_a, entries)`` for every index key that different texts have, with the number
     of these. Most keys have one text only, so entries meet in compressed blocks, one for each
@@ -342,67 +339,128 @@ def _unresolved(entries: DataFrame) -> DataFrame:
     return entries.select("key", "id", "n", "component").join(largest.where("components > 1").drop("components"), "key")
 
 
-def _plausible_in_blocks(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """What ``_pairs`` and ``_plausible`` give for keys with many entries. Every such pair has an
-    entry outside the key's largest component. These entries are dealt into blocks and all
-    entries into slices; each block meets each slice in one task, and only the pairs that
-    sizes and sketches allow leave it. With few entries outside, every entry is sent once."""
+def _folded(sketch: Column) -> Column:
+    """``sketch`` in at most SENT_WORDS words."""
+    word = lambda i: F.aggregate(
+        F.sequence(i, F.size(sketch) - 1, F.lit(SENT_WORDS)), F.lit(0).cast("long"), lambda x, at: x.bitwiseXOR(F.get(sketch, at))
+    )
+    return F.when(F.size(sketch) > SENT_WORDS, F.transform(F.sequence(F.lit(0), F.lit(SENT_WORDS - 1)), word)).otherwise(sketch)
+
+
+def _meeting(entries: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``entries`` with their sketches, grouped so that those of one ``key`` and ``cell`` are together.
+    A group has about MEETING entries, of as many keys as that takes."""
+    groups = 1 + entries.count() // MEETING
+    sent = entries.join(sketches.select("id", _folded(F.col("sketch")).alias("sketch")), "id")
+    return sent.groupBy(F.pmod(F.xxhash64("key", "cell"), F.lit(groups)).alias("meeting"))
+
+
+def _sorted_cells(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The entries by cell and then by id, and the number of each one's cell."""
+    table = table.sort_by([("key", "ascending"), ("cell", "ascending"), ("id", "ascending")]).combine_chunks()
+    key, cell = table["key"].to_numpy(), table["cell"].to_numpy()
+    return table, np.cumsum(np.append(True, (key[1:] != key[:-1]) | (cell[1:] != cell[:-1])))
+
+
+def _comparison(table: pa.Table, percent: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of two arrays of row numbers: which pairs sizes and sketches do not rule out."""
+    n, lists = table["n"].to_numpy(), table["sketch"].combine_chunks()
+    flat, words = lists.flatten().to_numpy().view(np.uint64), pc.list_value_length(lists).to_numpy().astype(np.int64)
+    begins, folded = np.cumsum(words) - words, {}
+    for size in np.unique(words).tolist():
+        # Partners' sizes are so close that their sketches are at most one halving apart.
+        own, larger = np.flatnonzero(words == size), np.flatnonzero(words == 2 * size)
+        span, row = np.arange(size), np.zeros(len(words), dtype=np.int64)
+        halves = flat[begins[larger][:, None] + span] ^ flat[begins[larger][:, None] + size + span]
+        row[own], row[larger] = np.arange(len(own)), len(own) + np.arange(len(larger))
+        folded[size] = row, np.concatenate([flat[begins[own][:, None] + span], halves])
+
+    def allowed(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        fits = 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
+        smaller = np.where(fits, np.minimum(words[i], words[j]), 0)
+        for size, (row, sketch) in folded.items():
+            at = np.flatnonzero(smaller == size)
+            differ = np.bitwise_count(sketch[row[i[at]]] ^ sketch[row[j[at]]]).sum(axis=1, dtype=np.int64)
+            fits[at] = (100 + percent) * differ <= (100 - percent) * (n[i[at]] + n[j[at]])
+        return fits
+
+    return allowed
+
+
+def _different(ids: pa.ChunkedArray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[pa.Array, pa.Array]:
+    """The different pairs of ids at pairs of row numbers, the smaller id first."""
+    ids = ids.combine_chunks().dictionary_encode()
+    nothing = np.zeros(0, dtype=np.int64)
+    codes = ids.indices.to_numpy().astype(np.int64)
+    a, b = (codes[np.concatenate([nothing, *side])] for side in (zip(*pairs) if pairs else ((), ())))
+    both = np.unique(a * len(codes) + b)
+    return tuple(ids.dictionary.take(pa.array(side)) for side in (both // len(codes), both % len(codes)))
+
+
+def _near_heads(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``(a, b, key)``: pairs of a head and an entry of one key that sizes and sketches allow, with a
+    null key, and the keys whose entries may have further links, without a pair.
+
+    The first entry of a key is a head and takes all entries that are near it; the first of
+    the others is the next head, up to JOINED. So a key gives no more pairs than it has
+    entries. Very common keys are dealt into cells, each key in its own way."""
+    id_type = entries.schema["id"].dataType.simpleString()
+    cells = F.ceil(F.col("entries") / SLICE).cast("long")
+    dealt = entries.select("key", "id", "n", F.pmod(F.xxhash64("key", "id"), cells).alias("cell"), (cells > 1).alias("dealt"))
+
+    def meet(table: pa.Table) -> pa.Table:
+        table, cell = _sorted_cells(table)
+        allowed, rest, pairs = _comparison(table, percent), np.arange(len(cell)), []
+        asked = table["dealt"].to_numpy().copy()
+        of_two = np.bincount(cell)[cell] <= 2
+        for _ in range(JOINED):
+            firsts = np.flatnonzero(np.diff(cell[rest], prepend=0))
+            heads = np.repeat(rest[firsts], np.diff(np.append(firsts, len(rest))))
+            others = heads != rest
+            heads, rest = heads[others], rest[others]
+            if not len(rest):
+                break
+            near = allowed(heads, rest)
+            pairs.append((heads[near], rest[near]))
+            asked[rest[near]] |= ~of_two[rest[near]]
+            rest = rest[~near]
+        asked[rest] = True
+        a, b = _different(table["id"], pairs)
+        keys = pa.array(np.unique(table["key"].to_numpy()[asked]))
+        found = pa.table({"a": a, "b": b, "key": pa.nulls(len(a), pa.int64())})
+        return pa.concat_tables([found, pa.table({"a": pa.nulls(len(keys), a.type), "b": pa.nulls(len(keys), a.type), "key": keys})])
+
+    return _meeting(dealt, sketches).applyInArrow(meet, f"a {id_type}, b {id_type}, key long")
+
+
+def _near_others(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``(a, b)`` pairs of unresolved entries of one key that lie in different components and that
+    sizes and sketches allow. Every such pair has an entry outside the key's largest
+    component. For very common keys, these entries are dealt into blocks and all entries into
+    slices, and each block meets each slice in a cell of its own."""
     id_type = entries.schema["id"].dataType.simpleString()
-    entries = entries.join(sketches.drop("n"), "id")
-    dealt = []
-    for outside in (True, False):
-        own, other = ("block", "slice") if outside else ("slice", "block")
-        parts = {"block": F.ceil(F.col("outside") / BLOCK).cast("long"), "slice": F.ceil(F.col("size") / SLICE).cast("long")}
-        rows = entries.where("component != main") if outside else entries
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), parts[own]))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), parts[other] - 1)))
-        dealt.append(rows.select("key", "block", "slice", F.lit(outside).alias("outside"), "id", "component", "n", "sketch"))
+    blocks, slices = F.ceil(F.col("outside") / BLOCK).cast("long"), F.ceil(F.col("size") / SLICE).cast("long")
+    block, slice_ = F.pmod(F.xxhash64("id"), blocks), F.pmod(F.xxhash64("id"), slices)
+    upto = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    as_any = F.transform(upto(blocks), lambda i: i * slices + slice_)
+    as_outside = F.when(F.col("component") != F.col("main"), F.transform(upto(slices), lambda i: block * slices + i))
+    cells = F.array_distinct(F.concat(as_any, F.coalesce(as_outside, F.array().cast("array<long>"))))
+    dealt = entries.select("key", "id", "n", "component", F.explode(cells).alias("cell"))
 
     def meet(table: pa.Table) -> pa.Table:
-        n, outside = table["n"].to_numpy(), table["outside"].to_numpy()
+        table, cell = _sorted_cells(table)
+        allowed, pairs = _comparison(table, percent), []
         component = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
-        sketches = [np.asarray(x, dtype=np.int64).view(np.uint64) for x in table["sketch"].to_numpy()]
-        words = np.array([len(x) for x in sketches])
-        folded = {}
-        for size in np.unique(words):
-            rows = np.zeros((len(words), size), dtype=np.uint64)
-            for i in np.flatnonzero((words == size) | (words == 2 * size)):
-                rows[i] = np.bitwise_xor.reduce(sketches[i].reshape(-1, size))
-            folded[size] = rows
-        left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
-        a, b = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-        for i in left:
-            j = right[component[right] != component[i]]
-            j = j[100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])]
-            differ = np.zeros(len(j), dtype=np.int64)
-            smaller = np.minimum(words[i], words[j])
-            for size in np.unique(smaller):
-                at = smaller == size
-                differ[at] = np.bitwise_count(folded[size][i] ^ folded[size][j[at]]).sum(axis=1, dtype=np.int64)
-            j = j[(100 + percent) * differ <= (100 - percent) * (n[i] + n[j])]
-            a.append(np.full(len(j), i))
-            b.append(j)
-        return pa.table({"a": table["id"].take(pa.array(np.concatenate(a))), "b": table["id"].take(pa.array(np.concatenate(b)))})
-
-    groups = dealt[0].union(dealt[1]).groupBy("key", "block", "slice")
-    found = groups.applyInArrow(meet, f"a {id_type}, b {id_type}")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-
-
-def _pairs(entries: DataFrame, heads: list, percent: int) -> DataFrame:
-    """Candidates among the unresolved entries of a key that lie in different components and have
-    fitting sizes: each with the key's ``heads``, or all of them with each other when there are none."""
-    one = entries.select("key", F.struct("id", "component", "n").alias("p"), "main")
-    other = one.select("key", F.col("p").alias("q"))
-    if not heads:
-        # Every such pair has an entry outside the key's largest component.
-        one = one.where("p.component != main")
-    if heads:
-        chosen = other.groupBy("key").agg(F.array(*(head("q") for head in heads)).alias("q"))
-        other = chosen.select("key", F.explode("q").alias("q"))
-    fits = 100 * F.least("p.n", "q.n") >= percent * F.greatest("p.n", "q.n")
-    pairs = one.join(other, "key").where(fits & (F.col("p.component") != F.col("q.component")))
-    return pairs.select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b")).distinct()
+        ends, left, step = np.searchsorted(cell, cell, side="right"), np.arange(len(cell)), 1
+        while len(left := left[left + step < ends[left]]):
+            i = left[component[left] != component[left + step]]
+            near = i[allowed(i, i + step)]
+            pairs.append((near, near + step))
+            step += 1
+        a, b = _different(table["id"], pairs)
+        return pa.table({"a": a, "b": b})
+
+    return _meeting(dealt, sketches).applyInArrow(meet, f"a {id_type}, b {id_type}")
 
 
 def near_duplicate_groups_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -80,6 +80,24 @@ def test_texts_of_unlike_length_are_no_candidates(spark, monkeypatch):
     assert sum(compared) == 0
 
 
+def test_compared_entries_grow_with_the_texts(spark, monkeypatch):
+    # Made-up words; all texts share one phrase, in the larger table more than JOINED of them.
+    monkeypatch.setattr(jaccard_join, "FREQUENT_LEAST", 1000)
+    compared, meeting = [], jaccard_join._meeting
+    monkeypatch.setattr(jaccard_join, "_meeting", lambda entries, *rest: compared.append(entries.count()) or meeting(entries, *rest))
+    phrase = [f"shared{k}" for k in range(12)]
+    sent = []
+    for n in (20, 100):
+        texts = [(i, " ".join([f"w{i}x{k}" for k in range(20)] + phrase)) for i in range(n)]
+        found = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+        assert all(row.id == row.component_id for row in found.collect())
+        # Entries with open questions meet once more.
+        assert len(compared) == 2 and compared[1] <= compared[0]
+        sent.append(compared[0])
+        compared.clear()
+    assert 0 < sent[1] <= 6 * sent[0]
+
+
 def test_many_ranges_of_index_keys_give_the_same_entries(spark, monkeypatch):
     rows = [(digest, [key for key in range(-(1 << 62), 1 << 62, 1 << 57) if (key >> 57) % digest == 0]) for digest in range(1, 8)]
     indexed = spark.createDataFrame(rows, "digest_a long, keys array<long>")
