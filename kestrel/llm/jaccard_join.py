@@ -55,7 +55,7 @@ SKETCH_WORDS = 16
 COUNT_BLOCK = 1 << 20
 #: Index entries that a task sorts at once, and those that meet in one range of keys. Sorting and
 #: unpacking take about 100 bytes for each.
-SORTED_ENTRIES = 1 << 20
+SORTED_ENTRIES = 1 << 18
 RANGE_ENTRIES = 1 << 19
 
 
