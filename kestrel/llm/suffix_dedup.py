@@ -245,6 +245,18 @@ def later_strings(shared: np.ndarray, before: np.ndarray, lead: np.ndarray, star
     return found
 
 
+def strings_together(ids: np.ndarray, places: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same strings in fewer rows: those given one by one (``later`` is 1) are put together for
+    each stretch of 63 places in a document."""
+    single = later == 1
+    stretch = np.where(single, places // 63, -1 - places)
+    later, places = np.where(single, np.int64(1) << places % 63, later), np.where(single, places - places % 63, places)
+    order = np.lexsort((stretch, ids))
+    ids, places, later, stretch = ids[order], places[order], later[order], stretch[order]
+    firsts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (stretch[1:] != stretch[:-1]))[: len(ids)])
+    return ids[firsts], places[firsts], np.bitwise_or.reduceat(later, firsts) if len(firsts) else later
+
+
 def _shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """``(anchor, id, place)`` of the anchors whose bytes occur in several documents.
 
@@ -328,7 +340,9 @@ def _runs(texts: DataFrame, length: int, bounds: list[bytes]) -> DataFrame:
         nothing = lambda n, kind: pa.nulls(n, kind)
         found, n = part.take(later), int(later.sum())
         whole = (np.int64(1) << found.starts.astype(np.int64)) - 1
-        columns = [nothing(n, pa.int64())] * 3 + [nothing(n, pa.binary())] + [pa.array(c) for c in (found.ids, found.places, whole)]
+        marks = strings_together(found.ids, found.places, whole)
+        n = len(marks[0])
+        columns = [nothing(n, pa.int64())] * 3 + [nothing(n, pa.binary())] + [pa.array(c) for c in marks]
         yield pa.RecordBatch.from_arrays(columns, names)
         part = part.take(~later)
         keys = np.ascontiguousarray(part.keys).view(f"S{length + 1}").ravel()
@@ -382,7 +396,7 @@ def _merged_runs(runs: DataFrame, length: int) -> DataFrame:
         before, lead, starts, ids, places = (np.concatenate(column)[rank] for column in zip(*columns))
         later = later_strings(shared, before, lead, starts, ids, length)
         found = later > 0
-        return pa.table({"id": ids[found], "place": places[found], "later": later[found]})
+        return pa.table(dict(zip(("id", "place", "later"), strings_together(ids[found], places[found], later[found]))))
 
     return runs.groupBy("range").applyInArrow(merge, "id long, place long, later long")
 

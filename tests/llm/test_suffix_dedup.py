@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from kestrel.llm import suffix_dedup
-from kestrel.llm.suffix_dedup import merged
+from kestrel.llm.suffix_dedup import merged, strings_together
 
 
 def plainly(rows, length):
@@ -60,6 +61,17 @@ def test_spans_equal_a_plain_version(spark, monkeypatch, length, crowded, run):
         assert (row.id, row.place) == (1, 2)
 
 
+def test_strings_side_by_side_take_few_rows():
+    single = [(doc, place, 1) for doc in (-4, 9) for place in range(30, 530)]
+    several = [(9, 600, 0b1011), (9, 603, 0b11)]
+    rows = random.Random(2).sample(single + several, 1002)
+    found = list(zip(*(column.tolist() for column in strings_together(*np.array(rows).T))))
+    starts = lambda rows: sorted((doc, place + bit) for doc, place, later in rows for bit in range(63) if later >> bit & 1)
+    assert starts(found) == starts(rows)
+    assert len(found) == 2 * 9 + 2
+    assert [len(column) for column in strings_together(*np.zeros((3, 0), dtype=np.int64))] == [0, 0, 0]
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert suffix_dedup.without_repeated_strings(empty).collect() == []
