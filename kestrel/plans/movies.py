Rating reports from CSV: parse each record once for quarantine and reports

Symptom: rating_reports_from_csv read the rating files twice, and a filter on parsed fields parsed a record again for each use of them.
Evidence: on 7.07 million records the two passes over the files took 34 and 49 task seconds; the plan had from_csv several times in each filter.
Fix: one pass keeps the parsed fields, and the text of invalid records, on the executors' disks; quarantine and reports read them there and share one per-movie state.
Effect: at 1 GB of input CPU 1377 -> 810 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.73 GB, longest task 48 -> 22 s, peak JVM execution memory of a task 110 -> 42 MB; at 6 GB of input CPU 7800 -> 3263 s, shuffle 0.46 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 32.72 -> 23.20 GB, longest task 57 -> 21 s, peak JVM execution memory of a task 145 -> 101 MB; with hot keys, at 1 GB of input CPU 1399 -> 751 s, shuffle 0.04 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.64 GB, longest task 46 -> 20 s, peak JVM execution memory of a task 110 -> 42 MB.

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -403,11 +404,20 @@ def write_rating_reports(spark: SparkSession, movies_csv: str, ratings_csv: str,
     ``title`` report by ascending mean, the ``genre`` report, and the rating records without
     a valid rating, unchanged, as text in ``quarantine``. Returns both reports as written.
 
-    The records are parsed once for the quarantine and once for both reports."""
-    records = read_rating_records(spark, ratings_csv)
-    records.where(~is_plain_decimal("rating")).select("record").write.text(f"{output}/quarantine")
+    The records are read and parsed once. A filter on parsed fields would parse a record again
+    for each use of them, so the fields stay on the executors' disks until quarantine and reports
+    are written, with the text of invalid records only."""
     unsorted = work_path(spark, "unsorted-reports")
-    rating_reports(read_movies_csv(spark, movies_csv), records).write.parquet(unsorted)
+    invalid = F.when(~is_plain_decimal("rating"), F.col("record")).alias("invalid")
+    ratings = read_rating_records(spark, ratings_csv).select("movie_id", "rating", invalid).persist(StorageLevel.DISK_ONLY)
+    # Both reports start from this state and find it here.
+    state = movie_rating_state(ratings).persist(StorageLevel.DISK_ONLY)
+    try:
+        ratings.where("invalid IS NOT NULL").select("invalid").write.text(f"{output}/quarantine")
+        rating_reports(read_movies_csv(spark, movies_csv), ratings).write.parquet(unsorted)
+    finally:
+        state.unpersist()
+        ratings.unpersist()
     reports = spark.read.parquet(unsorted)
     by_mean = [F.col("avg_rating").asc(), F.col("name").asc()]
     for name in ("title", "genre"):

@@ -55,7 +55,7 @@ def test_written_ratings_read_back(spark, tmp_path):
     assert [tuple(r) for r in read_ratings_csv(spark, str(tmp_path / "r")).collect()] == [("7", " 3.5")]
 
 
-def test_rating_reports_parse_the_records_twice_at_most(spark, tmp_path, monkeypatch):
+def test_rating_reports_parse_each_record_once(spark, tmp_path, monkeypatch):
     write_csv_records(spark.createDataFrame([("1", "A", "X|Y"), ("2", "B", "X")], MOVIES_SCHEMA), f"{tmp_path}/movies")
     write_csv_records(spark.createDataFrame([("u", "1", "4"), ("u", "2", "3"), ("v", "2", "bad")], "u string, m string, r string"), f"{tmp_path}/ratings")
     parsed, read = spark.sparkContext.accumulator(0), M.read_rating_records
@@ -68,4 +68,15 @@ def test_rating_reports_parse_the_records_twice_at_most(spark, tmp_path, monkeyp
     monkeypatch.setattr(M, "read_rating_records", lambda *args: (lambda df: df.mapInArrow(counted, df.schema))(read(*args)))
     reports = M.write_rating_reports(spark, f"{tmp_path}/movies", f"{tmp_path}/ratings", f"{tmp_path}/out").collect()
     assert sorted(map(tuple, reports)) == [("genre", "X", 2, 3.5), ("genre", "Y", 1, 4.0), ("title", "A", 1, 4.0), ("title", "B", 1, 3.0)]
-    assert parsed.value <= 2 * 3
+    assert parsed.value == 3
+
+
+def test_rating_reports_keep_odd_records_in_the_quarantine(spark, tmp_path):
+    write_csv_records(spark.createDataFrame([("1", "A", "X"), ("1", "A", "X"), (None, "B", "Y")], MOVIES_SCHEMA), f"{tmp_path}/movies")
+    # made-up records: blank, cut short, badly quoted, without a movie, repeated
+    valid = ["u,1,4,7", "u,1,4,7", "v,1, 3.5", ",1,1.5,,,", "u,,2,7"]
+    invalid = ["", " ", "u", "u,1", "u,1,", "u,1,n/a,7", "u,1,n/a,7", 'u,"1,5,7', "u,1,4e0", ",,,"]
+    (tmp_path / "ratings.csv").write_text("\n".join(valid + invalid) + "\n")
+    reports = M.write_rating_reports(spark, f"{tmp_path}/movies", f"{tmp_path}/ratings.csv", f"{tmp_path}/out").collect()
+    assert sorted(map(tuple, reports)) == [("genre", "X", 8, 3.25), ("title", "A", 8, 3.25)]
+    assert sorted(r.value for r in spark.read.text(f"{tmp_path}/out/quarantine").collect()) == sorted(invalid)
