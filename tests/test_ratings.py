@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,31 @@ def test_empty_tables_give_empty_results(spark):
     assert G.tag_associations(spark.createDataFrame([], "line_id long, line string")).collect() == []
 
 
+def test_past_features_of_odd_rows_and_over_several_seasons(spark):
+    day = lambda n: datetime.datetime(1970, 1, 1) + datetime.timedelta(days=n)
+    given = [
+        ("u", "1", "1", day(-400)), ("u", "2", "2.5", day(0)), ("u", "1", "4", day(1000)), ("v", "1", "5", day(1000)), ("u", "2", "3", day(1001)),
+        ("u", "2", "3", day(1001)), ("u", "2", "2", day(1001)), (None, "1", "3", day(2)), ("u", None, "3", day(2)), ("u", "1", "3", None), ("u", "1", None, day(2)), ("u", "1", "n/a", day(2)),
+    ]
+    found = R.rating_past_features(spark.createDataFrame(given, RATINGS_SCHEMA)).orderBy("rated_at", "user_id").collect()
+    assert [(r.user_id, r.movie_id, r.rating, r.user_n, r.user_mean, r.movie_n, r.movie_mean) for r in found] == [
+        ("u", "1", 1.0, 0, None, 0, None),
+        ("u", "2", 2.5, 1, 1.0, 0, None),
+        ("u", "1", 4.0, 2, 1.75, 1, 1.0),
+        ("v", "1", 5.0, 0, None, 1, 1.0),
+        ("u", "2", 3.0, 3, 2.5, 1, 2.5),
+    ]
+
+
+def test_past_features_shuffle_no_column_that_follows_from_others(spark, odd):
+    plan = R.rating_past_features_job(spark, odd)._jdf.queryExecution()
+    plan = plan.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    sent = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]\n", plan)
+    events = {frozenset(re.findall(r"(\w+)#", columns)) for columns in sent if "rated_at" in columns}
+    own = {"user_id", "movie_id", "rated_at", "rating"}
+    assert events == {frozenset(own), frozenset(own | {"user_n", "user_total"})}, plan
+
+
 def test_past_features_shuffle_each_event_twice(spark, odd):
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
