@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.blocks import SCHEMA, cut_in_blocks, joined_blocks
 from kestrel.llm.components import connected_components
-from kestrel.llm.shingles import mixed, shingle_sets
+from kestrel.llm.shingles import distinct, mixed, shingle_sets
 from kestrel.llm.tables import corpus_table, settled
 
 #: A shingle is frequent when at least this share of all texts hold it, and this many.
@@ -91,6 +91,13 @@ def combinations(shingles: np.ndarray, n: int, percent: int, spare: int) -> np.n
     return np.concatenate(keys)
 
 
+def _rare_and_common(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(frequent):
+        return shingles, shingles[:0]
+    known = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
+    return shingles[~known], shingles[known]
+
+
 def index_keys(shingles: np.ndarray, frequent: np.ndarray | None, percent: int) -> np.ndarray:
     """Keys under which a sorted shingle set is indexed: even ones stand for a shingle,
     odd ones for a combination. ``frequent`` None takes every shingle as frequent."""
@@ -100,15 +107,15 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray | None, percent: int)
     prefix = n - -(-n * percent // 100) + 1
     if frequent is None:
         rare, common = shingles[:0], shingles
-    elif len(frequent):
-        known = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
-        rare, common = shingles[~known], shingles[known]
     else:
-        rare, common = shingles, shingles[:0]
+        # Most texts have enough rare shingles among their first ones and needn't look up the others.
+        rare, common = _rare_and_common(shingles[: 2 * prefix], frequent)
+        if len(rare) < prefix:
+            rare, common = _rare_and_common(shingles, frequent)
     singles = rare[:prefix] & ~np.uint64(1)
     if len(rare) < prefix:
         singles = np.concatenate([singles, combinations(common, n, percent, prefix - len(rare))])
-    return np.unique(singles)
+    return distinct(singles)
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -319,10 +326,14 @@ def _shared_entries(indexed: DataFrame, about: int) -> DataFrame:
 
 
 def _distinct(keys: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of a key and a digest, sorted."""
-    order = np.lexsort((digests, keys))
+    """The different pairs of a key and a digest, sorted. Most keys are there once, so only those that
+    repeat are sorted by digest as well."""
+    order = np.argsort(keys)
     keys, digests = keys[order], digests[order]
-    new = np.append(True, (keys[1:] != keys[:-1]) | (digests[1:] != digests[:-1]))[: len(keys)]
+    same = keys[1:] == keys[:-1]
+    repeated = np.flatnonzero(np.append(same, False) | np.append(False, same)[: len(keys)])
+    digests[repeated] = digests[repeated][np.lexsort((digests[repeated], keys[repeated]))]
+    new = np.append(True, ~same | (digests[1:] != digests[:-1]))[: len(keys)]
     return keys[new], digests[new]
 
 

@@ -46,6 +46,15 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different ``values``, sorted. ``np.unique`` hashes them before it sorts, which takes
+    several times as long."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cuts a string column into runs of whole texts of about ``most`` bytes: first row,
     end row, the bytes, and where each text begins in them (one more entry: the end).
@@ -97,7 +106,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]
         for row in range(end - first):
             a, b = at[row], at[row + 1]
             if b - a >= size:
-                yield first + row, np.unique(grams[a : b - size + 1])
+                yield first + row, distinct(grams[a : b - size + 1])
             else:
                 short = words[a:b] * factors[: b - a]
                 yield first + row, mixed(short.sum(keepdims=True, dtype=np.uint64)) if b > a else short

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from kestrel.llm import chat_snapshots, discriminant, jaccard_join, sharding, url_aliases
 from kestrel.llm.components import connected_components
+from kestrel.llm.shingles import distinct
 
 
 def _plain_groups(pairs, nodes):
@@ -111,6 +113,25 @@ def test_many_ranges_of_index_keys_give_the_same_entries(spark, monkeypatch):
     assert jaccard_join._shared_entries(indexed, about).select("key").distinct().count() == len({key for key, _, _ in found[0]})
 
 
+def test_only_as_many_shingles_are_looked_up_as_the_index_needs(monkeypatch):
+    looked_up, split = [], jaccard_join._rare_and_common
+    monkeypatch.setattr(jaccard_join, "_rare_and_common", lambda shingles, frequent: looked_up.append(len(shingles)) or split(shingles, frequent))
+    shingles = np.arange(2, 2002, 2, dtype=np.uint64)
+    # At 80% the first 201 rare ones of 1000 are indexed.
+    assert jaccard_join.index_keys(shingles, shingles[:1], 80).tolist() == shingles[1:202].tolist()
+    assert jaccard_join.index_keys(shingles, shingles[:500], 80).tolist() == shingles[500:701].tolist()
+    assert looked_up == [402, 402, 1000]
+
+
+def test_repeated_index_entries_count_once():
+    chance = np.random.default_rng(3)
+    for n in (0, 1, 2, 50, 400):
+        keys, digests = chance.integers(0, 30, n).astype(np.uint64), chance.integers(-3, 4, n)
+        found = jaccard_join._distinct(keys, digests)
+        assert list(zip(*(column.tolist() for column in found))) == sorted(set(zip(keys.tolist(), digests.tolist())))
+        assert distinct(digests).tolist() == sorted(set(digests.tolist()))
+
+
 def test_similar_groups_of_nothing(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
